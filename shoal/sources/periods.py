@@ -58,4 +58,4 @@ def period_of(file_name: Column) -> Column:
 
 def file_date(file_name: Column) -> Column:
     """The date written in a ``MM-DD-YYYY.csv`` file name."""
-    return F.try_to_date(F.substring(file_name, 1, 10), F.lit("MM-dd-yyyy"))
+    return F.try_to_date(F.substring(file_name, 1, 10), "MM-dd-yyyy")
