@@ -7,9 +7,10 @@ Report files write ``last_update`` in several shapes. Accepted shapes:
 * ``M/d/yy H:mm`` - two-digit years 00-68 are 20yy, 69-99 are 19yy;
 * ``M/d/yyyy H:mm``.
 
-Anything else (ISO text with a ``T``, a bare date, NULL) has no time. The parsers are regular
-expressions plus ``try_make_timestamp_ntz``, so a malformed value yields NULL instead of failing
-the job.
+Anything else (ISO text with a ``T``, a bare date, NULL) has no time. Shapes are told apart by
+cheap character tests, as ``time_shape`` names them; each shape then has one strict parser
+(``try_to_timestamp``), so malformed text yields NULL instead of failing the job. Parsing goes
+through an instant in the session time zone, which ``shoal.session.prepare`` pins to UTC.
 """
 
 from __future__ import annotations
@@ -17,43 +18,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DASH = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_DASH_OFFSET = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\+(\d{2})(?::?(\d{2}))?$"
-_SLASH_2 = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
-_SLASH_4 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+_DASH = "yyyy-MM-dd HH:mm:ss"
+_OFFSET_SHORT = "yyyy-MM-dd HH:mm:ssX"
+_OFFSET_LONG = "yyyy-MM-dd HH:mm:ssXXX"
+_SLASH_2 = "M/d/yy H:mm"
+_SLASH_4 = "M/d/yyyy H:mm"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _has(col: Column, text: str) -> Column:
+    return F.instr(col, text) > 0
 
 
-def _wall_clock(col: Column, pattern: str, order: tuple[int, int, int], two_digit_year: bool = False,
-                with_seconds: bool = True) -> Column:
-    y_i, m_i, d_i = order
-    year = _part(col, pattern, y_i)
-    if two_digit_year:
-        year = F.when(year >= 69, year + 1900).otherwise(year + 2000)
-    hour = _part(col, pattern, 4)
-    minute = _part(col, pattern, 5)
-    second = _part(col, pattern, 6).cast("decimal(8,6)") if with_seconds else F.lit(0).cast("decimal(8,6)")
-    return F.try_make_timestamp_ntz(year, _part(col, pattern, m_i), _part(col, pattern, d_i), hour, minute, second)
+def _year_digits(col: Column) -> Column:
+    """Length of the year in 'M/d/y...' text: the piece after the last '/' before the first blank."""
+    return F.length(F.substring_index(F.substring_index(col, " ", 1), "/", -1))
 
 
-def parse_report_time(col: Column) -> Column:
-    """Parse report time text into ``timestamp_ntz`` (UTC wall clock); unaccepted text gives NULL."""
-    dash = _wall_clock(col, _DASH, (1, 2, 3))
-    offset_wall = _wall_clock(col, _DASH_OFFSET, (1, 2, 3))
-    off_h = _part(col, _DASH_OFFSET, 7)
-    off_m = F.coalesce(F.nullif(F.regexp_extract(col, _DASH_OFFSET, 8), F.lit("")).try_cast("int"), F.lit(0))
-    shifted = offset_wall - F.make_dt_interval(F.lit(0), off_h, off_m, F.lit(0))
-    slash2 = _wall_clock(col, _SLASH_2, (3, 1, 2), two_digit_year=True, with_seconds=False)
-    slash4 = _wall_clock(col, _SLASH_4, (3, 1, 2), with_seconds=False)
-    return (
-        F.when(col.rlike(_DASH), dash)
-        .when(col.rlike(_DASH_OFFSET), shifted)
-        .when(col.rlike(_SLASH_2), slash2)
-        .when(col.rlike(_SLASH_4), slash4)
-    )
+def _wall(col: Column, fmt: str) -> Column:
+    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
 
 
 def time_shape(col: Column) -> Column:
@@ -63,16 +45,30 @@ def time_shape(col: Column) -> Column:
     'slash_2' / 'slash_4' ('/' with a 2- or 4-digit year before the first blank), 'iso_t'
     ('-' and 'T'), else 'other'.
     """
-    def has(text: str) -> Column:
-        return F.instr(col, text) > 0
-
-    year_digits = F.length(F.get(F.split(F.get(F.split(col, " "), 0), "/"), 2))
+    dash_blank = _has(col, "-") & _has(col, " ")
+    slash = _has(col, "/")
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(has("-") & has(" ") & has("+"), F.lit("dash_offset"))
-        .when(has("-") & has(" "), F.lit("dash"))
-        .when(has("/") & (F.coalesce(year_digits, F.lit(0)) == 2), F.lit("slash_2"))
-        .when(has("/") & (F.coalesce(year_digits, F.lit(0)) == 4), F.lit("slash_4"))
-        .when(has("-") & has("T"), F.lit("iso_t"))
+        .when(dash_blank & _has(col, "+"), F.lit("dash_offset"))
+        .when(dash_blank, F.lit("dash"))
+        .when(slash & (_year_digits(col) == 2), F.lit("slash_2"))
+        .when(slash & (_year_digits(col) == 4), F.lit("slash_4"))
+        .when(_has(col, "-") & _has(col, "T"), F.lit("iso_t"))
         .otherwise(F.lit("other"))
     )
+
+
+def parse_report_time(col: Column) -> Column:
+    """Parse report time text into ``timestamp_ntz`` (UTC wall clock); unaccepted text gives NULL."""
+    dash_blank = _has(col, "-") & _has(col, " ")
+    slash = _has(col, "/")
+    two_digit = _wall(col, _SLASH_2)
+    # 'yy' reads 00-99 as 2000-2099; years 69-99 belong to the previous century.
+    two_digit = F.when(F.year(two_digit) >= 2069, two_digit - F.make_ym_interval(F.lit(100), F.lit(0))) \
+        .otherwise(two_digit)
+    return (
+        F.when(dash_blank & _has(col, "+"), F.coalesce(_wall(col, _OFFSET_SHORT), _wall(col, _OFFSET_LONG)))
+        .when(dash_blank, _wall(col, _DASH))
+        .when(slash & (_year_digits(col) == 2), two_digit)
+        .when(slash & (_year_digits(col) == 4), _wall(col, _SLASH_4))
+    )

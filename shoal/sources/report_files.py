@@ -9,9 +9,9 @@
    column picks its field by the line's header version;
 4. text is cast to the declared column types; the header lines themselves are dropped.
 
-``stage_periods`` then writes one folder per season, replacing a season's folder when it is
-loaded again (never doubling it) and skipping seasons whose folder is complete, so a restarted run
-only loads what is missing.
+``stage_periods`` then writes one folder per season in a single job, replacing a season's folder
+when it is loaded again (never doubling it) and skipping seasons already marked complete, so a
+restarted run only loads what is missing.
 """
 
 from __future__ import annotations
@@ -76,26 +76,43 @@ def load_report_files(spark: SparkSession, path: str,
     return rows, versions
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    p, fs = _fs(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(p, True).close()
+
+
+COMPLETE_MARKER = "_PERIOD_COMPLETE"
 
 
 def stage_periods(spark: SparkSession, rows: DataFrame, out_root: str, columns: Sequence[str],
                   periods: Sequence[str] = tuple(PERIODS)) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write each period's rows to ``<out_root>/period=<name>``; returns ``(staged, counts, outside)``.
-
-    A period whose folder already holds a completed write (``_SUCCESS``) is skipped; any other is
-    (re)written in full with overwrite, so loading the same files twice never doubles a period.
-    ``outside`` lists files dated outside every period, which are not loaded.
+    """Write the rows of every pending period to ``<out_root>/period=<name>`` in one job; returns
+    ``(staged, counts, outside)``.
+
+    A period is pending until its folder carries a completion marker. Pending periods are written
+    with dynamic partition overwrite, so a period loaded again is replaced, never doubled, and
+    completed periods are left untouched; markers are added only after the write has committed, so
+    a run stopped midway redoes exactly the unfinished periods. ``outside`` lists files dated
+    outside every period, which are not loaded.
     """
     tagged = rows.withColumn("period", period_of(F.col("source_file")))
-    for name in periods:
-        target = f"{out_root}/period={name}"
-        if _exists(spark, f"{target}/_SUCCESS"):
-            continue
-        tagged.where(F.col("period") == name).select(*columns).write.mode("overwrite").parquet(target)
+    pending = [p for p in periods if not _exists(spark, f"{out_root}/period={p}/{COMPLETE_MARKER}")]
+    if pending:
+        (tagged.where(F.col("period").isin(*pending)).select(*columns, "period").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(out_root))
+        for p in pending:
+            _mark_complete(spark, f"{out_root}/period={p}")
     staged = spark.read.parquet(out_root).select("period", *columns)
     counts = staged.groupBy("period").agg(F.count(F.lit(1)).alias("row_count"))
     outside = (tagged.where(F.col("period").isNull()).groupBy("source_file")
