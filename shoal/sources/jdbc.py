@@ -1,0 +1,30 @@
+"""Reading a relational table through a database connection in parallel ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_ranges(spark: SparkSession, url: str, table: str, column: str, partitions: int,
+                properties: Mapping[str, str] | None = None, lower: int | None = None,
+                upper: int | None = None) -> DataFrame:
+    """Read ``table`` split into ``partitions`` ranges of the numeric ``column``.
+
+    The bounds only shape the ranges (the first and last range are open), so every row is read
+    exactly once whatever bounds are given. Without bounds, the column's minimum and maximum are
+    fetched first with one small query.
+    """
+    props = dict(properties or {})
+    if lower is None or upper is None:
+        bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
+                                 properties=props).first()
+        lower = bounds["lo"] if lower is None else lower
+        upper = bounds["hi"] if upper is None else upper
+    if lower is None:
+        return spark.read.jdbc(url, table, properties=props).where(F.lit(False))
+    upper = max(upper, lower + 1)
+    return spark.read.jdbc(url, table, column=column, lowerBound=int(lower), upperBound=int(upper),
+                           numPartitions=max(1, partitions), properties=props)
