@@ -1,0 +1,32 @@
+"""General extension points for logic that built-in expressions cannot state.
+
+Both run user functions on Arrow batches as pandas DataFrames:
+
+* ``flat_map_rows`` - a function from a batch of rows to zero or more rows per input row, run on
+  each partition where it lies (no shuffle);
+* ``map_groups`` - a function over all rows of one key, after a shuffle on the key. A group is held
+  in one task, so use it only for keys whose groups are known to be small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``; its output rows form the result."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInPandas(run, schema)
+
+
+def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: StructType | str) -> DataFrame:
+    """Apply ``fn`` to all rows of each key of ``keys``."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
