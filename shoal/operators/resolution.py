@@ -103,19 +103,21 @@ def crosswalk(rows: DataFrame, survivors: DataFrame, group_key: Sequence[str] =
 
 
 def shared_coordinate_candidates(df: DataFrame) -> DataFrame:
-    """Rows with non-zero, non-NULL coordinates where another id shares the latitude and another id
-    (maybe a different one) shares the longitude.
+    """Rows with non-zero, non-NULL coordinates where another id (in any row of ``df``) shares the
+    latitude and another id (maybe a different one) shares the longitude.
 
     Each coordinate is tested on its own through a per-value id range (two ids differ exactly when
     min(id) < max(id)), so no pairs of rows are ever formed.
     """
     base = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                     & (F.col("latitude") != 0) & (F.col("longitude") != 0))
-    shared_lat = (base.groupBy("latitude").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-                  .where(F.col("a") < F.col("b")).select("latitude"))
-    shared_lon = (base.groupBy("longitude").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-                  .where(F.col("a") < F.col("b")).select("longitude"))
-    return base.join(shared_lat, "latitude", "left_semi").join(shared_lon, "longitude", "left_semi")
+
+    def shared(col: str) -> DataFrame:
+        return (df.where(F.col(col).isNotNull()).groupBy(col)
+                .agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                .where(F.col("a") < F.col("b")).select(col))
+
+    return base.join(shared("latitude"), "latitude", "left_semi").join(shared("longitude"), "longitude", "left_semi")
 
 
 def apply_patches(df: DataFrame, patches: Sequence[tuple[str, str, str | None]]) -> DataFrame:

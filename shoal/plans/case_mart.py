@@ -26,6 +26,7 @@ from shoal.functions.timeparse import parse_report_time, time_shape
 from shoal.operators.quality import duplicate_groups
 from shoal.operators.resolution import LOCATION_COLUMNS
 from shoal.plans.seasonal import REPORT_TIME_SQL, report_rows
+from shoal.session import cut_lineage
 from shoal.tables import read_table
 
 FACT_COLUMNS = ["location_id", "last_update", "confirmed", "deaths", "recovered", "active", "incident_rate",
@@ -91,11 +92,18 @@ def build_cases(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keep_top_facts(accepted), rejects
 
 
-def case_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """``(locations, cases)`` built from ``daily_reports`` under ``root``."""
+def case_mart(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(locations, cases)`` built from ``daily_reports`` under ``root``.
+
+    With ``materialize`` both are stored in the shared checkpoint folder first (see
+    ``shoal.session.cut_lineage``), for callers that read them several times.
+    """
     staged = staged_reports(read_table(spark, root, "daily_reports"))
     cases, _ = build_cases(staged)
-    return build_locations(staged), cases
+    locations = build_locations(staged)
+    if materialize:
+        return cut_lineage(locations), cut_lineage(cases)
+    return locations, cases
 
 
 def build_case_mart(spark: SparkSession, root: str) -> DataFrame:

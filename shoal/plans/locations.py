@@ -33,6 +33,7 @@ from shoal.operators.resolution import (
     with_group_key,
 )
 from shoal.plans.case_mart import FACT_COLUMNS, MART_CTES_SQL, case_mart, keep_top_facts
+from shoal.session import cut_lineage
 from shoal.sources.sinks import replace_table, text_dump
 
 # Known misspellings in US location rows: (state as written, corrected state, corrected combined_key).
@@ -99,11 +100,18 @@ def repoint(cases: DataFrame, xwalk: DataFrame) -> DataFrame:
     return keep_top_facts(moved).distinct()
 
 
-def repaired_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """``(resolved locations, repaired cases)`` of the case mart under ``root``."""
-    locations, cases = case_mart(spark, root)
+def repaired_mart(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(resolved locations, repaired cases)`` of the case mart under ``root``.
+
+    With ``materialize`` the mart and the results are stored in the shared checkpoint folder, for
+    callers that read them several times.
+    """
+    locations, cases = case_mart(spark, root, materialize)
     run = resolve(locations)
-    return run.resolved, repoint(cases, run.crosswalk)
+    resolved, repaired = run.resolved, repoint(cases, run.crosswalk)
+    if materialize:
+        return cut_lineage(resolved), cut_lineage(repaired)
+    return resolved, repaired
 
 
 def repoint_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -213,8 +221,8 @@ base AS (SELECT * FROM locations WHERE latitude IS NOT NULL AND longitude IS NOT
   AND latitude <> 0 AND longitude <> 0),
 candidates AS (
   SELECT * FROM base b
-  WHERE EXISTS (SELECT 1 FROM base o WHERE o.latitude = b.latitude AND o.id <> b.id)
-    AND EXISTS (SELECT 1 FROM base o WHERE o.longitude = b.longitude AND o.id <> b.id)),
+  WHERE EXISTS (SELECT 1 FROM locations o WHERE o.latitude = b.latitude AND o.id <> b.id)
+    AND EXISTS (SELECT 1 FROM locations o WHERE o.longitude = b.longitude AND o.id <> b.id)),
 scored AS (
   SELECT *, CASE WHEN combined_key IS NOT NULL AND fips IS NOT NULL THEN 3 WHEN combined_key IS NOT NULL THEN 2
                  WHEN fips IS NULL AND state IS NOT NULL THEN 1 ELSE 0 END AS raw_tier,

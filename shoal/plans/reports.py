@@ -9,6 +9,10 @@ Facts come either from the case mart (``mart`` reports) or from the repaired mar
 resolution (``repaired`` reports). A fact is US when its location's country is exactly 'US';
 the test is a semi join on location ids, so repeated location rows never repeat facts. Day
 bounds are inclusive, 00:00:00 to 23:59:59. Arithmetic is in double precision.
+
+"The mean at the latest time of some facts" is one aggregation per report time: facts are grouped
+by ``last_update`` with a flag for the facts of interest and the means of all facts; the latest
+flagged time's row holds the answer. Each report therefore reads the fact table once.
 """
 
 from __future__ import annotations
@@ -49,6 +53,19 @@ def total_in(facts: DataFrame, column: str, first_day: str, last_day: str) -> Co
     return facts.where(day_range(F.col("last_update"), first_day, last_day)).agg(F.sum(column)).scalar()
 
 
+def means_at_latest(cases: DataFrame, locations: DataFrame, where: Column, columns: list[str],
+                    window: tuple[str, str] | None = None) -> DataFrame:
+    """One row: the means of ``columns`` over all facts stamped with the latest time of the facts
+    whose location satisfies ``where`` (optionally only times within the inclusive day ``window``).
+    No row when no such fact exists."""
+    facts = cases if window is None else cases.where(day_range(F.col("last_update"), *window))
+    ids = locations.where(where).select(F.col("id").alias("_flagged")).distinct()
+    flagged = facts.join(ids, facts["location_id"] == ids["_flagged"], "left")
+    per_time = flagged.groupBy("last_update").agg(
+        F.max(F.col("_flagged").isNotNull().cast("int")).alias("_has"), *[F.avg(c).alias(c) for c in columns])
+    return per_time.where(F.col("_has") == 1).orderBy(F.desc("last_update")).limit(1).select(*columns)
+
+
 def line_estimate(lines: DataFrame, profile: str, label: str) -> Column:
     """The estimate of the line ``label`` of ``profile``, as a scalar."""
     return lines.where((F.col("profile") == profile) & (F.col("label") == label)).agg(F.max("estimate")).scalar()
@@ -72,17 +89,12 @@ def _population(lines: DataFrame) -> Column:
     return line_estimate(lines, "demographics", "Total population").cast("double")
 
 
-def _latest_us_time_on(cases: DataFrame, locations: DataFrame, day: str) -> Column:
-    us_facts = facts_at(cases, locations, _us())
-    return latest_time(us_facts.where(day_range(F.col("last_update"), day, day)))
-
-
 def allocate_rate(spark: SparkSession, root: str) -> DataFrame:
     """US population affected at the mean incident rate of the latest US time on 2021-04-14, spread
     over shares of household income spent on gross rent."""
     locations, cases = case_mart(spark, root)
     lines = us_census_lines(spark, root)
-    rate = mean_at(cases, _latest_us_time_on(cases, locations, "2021-04-14"), "incident_rate")
+    rate = means_at_latest(cases, locations, _us(), ["incident_rate"], ("2021-04-14", "2021-04-14")).scalar()
     factor = rate / F.lit(100000.0) * _population(lines)
     return spread(lines, "housing", "GROSS RENT AS A PERCENTAGE OF HOUSEHOLD INCOME (GRAPI)", factor,
                   require_percent=True)
@@ -93,10 +105,9 @@ def allocate_rate_chain(spark: SparkSession, root: str) -> DataFrame:
     2021-04-14) spread over race shares."""
     locations, cases = case_mart(spark, root)
     lines = us_census_lines(spark, root)
-    when = _latest_us_time_on(cases, locations, "2021-04-14")
-    at = cases.where(F.col("last_update") == when).agg(
-        F.avg("case_fatality_ratio").alias("cfr"), F.avg("incident_rate").alias("rate"))
-    cfr, rate = at.select("cfr").scalar(), at.select("rate").scalar()
+    at = means_at_latest(cases, locations, _us(), ["case_fatality_ratio", "incident_rate"],
+                         ("2021-04-14", "2021-04-14"))
+    cfr, rate = at.select("case_fatality_ratio").scalar(), at.select("incident_rate").scalar()
     factor = cfr / F.lit(100.0) * rate / F.lit(100000.0) * _population(lines)
     return spread(lines, "demographics", "RACE", factor)
 
@@ -134,8 +145,7 @@ def allocate_regional_rate(spark: SparkSession, root: str, population_share: flo
     of the latest Texas time, spread over gross-rent shares. Uses the repaired mart."""
     locations, cases = repaired_mart(spark, root)
     lines = us_census_lines(spark, root)
-    texas = facts_at(cases, locations, _us() & (F.col("state") == F.lit("Texas")))
-    rate = mean_at(cases, latest_time(texas), "incident_rate")
+    rate = means_at_latest(cases, locations, _us() & (F.col("state") == F.lit("Texas")), ["incident_rate"]).scalar()
     factor = rate / F.lit(100000.0) * _population(lines) * F.lit(population_share) / F.lit(100.0)
     return spread(lines, "housing", "GROSS RENT", factor, require_percent=True)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Wall-clock report times are parsed through instants; pinning the session zone to UTC keeps
 # that round trip exact (no daylight-saving gaps) on every executor.
@@ -41,3 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` as Parquet in a fresh folder under the shared checkpoint folder and return a
+    DataFrame reading it.
+
+    Later steps that reuse ``df`` several times then read stored files instead of recomputing its
+    plan, and a lost executor costs only the step that was running. The plan is computed once (a
+    single write job). Without a configured ``spark.checkpoint.dir`` the plan is returned unchanged.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    path = run_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,9 @@ def parse_documents(lines: DataFrame, text_col: str = "value") -> tuple[DataFram
     a null one). Lines that do not parse, or are not JSON objects, go to ``rejects`` unchanged.
     """
     parsed = lines.select(F.col(text_col).alias("line"), F.try_parse_json(F.col(text_col)).alias("doc"))
-    is_object = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
+    # Parsed JSON text whose first non-blank character is '{' is an object.
+    is_object = F.coalesce(F.col("doc").isNotNull() & F.ltrim(F.col("line"), F.lit(" \t\r\n")).startswith("{"),
+                           F.lit(False))
     docs = parsed.where(is_object).select(F.try_variant_get("doc", "$._id", "string").alias("_id"), "doc")
     rejects = parsed.where(~is_object).select("line")
     return docs, rejects

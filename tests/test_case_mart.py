@@ -23,3 +23,16 @@ CASES = [
 def test_mart_matches_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_shared_coordinates_edge_cases(spark):
+    from shoal.operators.resolution import shared_coordinate_candidates
+    rows = [
+        (1, 1.0, 2.0), (2, 1.0, 3.0), (3, 4.0, 2.0),  # (1, 2) qualifies without a true duplicate
+        (4, 5.0, 7.0), (5, 5.0, 0.0), (6, 9.0, 7.0),  # a zero longitude still shares the latitude
+        (7, 8.0, 8.0), (7, 8.0, 8.0),                 # the same id twice is not another id
+        (8, None, 2.0), (9, 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, latitude double, longitude double")
+    got = sorted(r["id"] for r in shared_coordinate_candidates(df).collect())
+    assert got == [1, 4]
