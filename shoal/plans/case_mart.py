@@ -217,3 +217,27 @@ SELECT location_id, last_update, confirmed, deaths, recovered, active, incident_
 
 BUILD_LOCATION_DIMENSION_SQL = f"""WITH {MART_CTES_SQL}
 SELECT id, fips, admin2, city, state, country, latitude, longitude, combined_key FROM locations"""
+
+
+def case_time_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows whose time text has no accepted shape, so the case table leaves them out:
+    source_file, location_id, last_update (the text) and its shape."""
+    staged = staged_reports(read_table(spark, root, "daily_reports"))
+    _, rejects = build_cases(staged)
+    return rejects.select("source_file", "location_id", F.col("last_update_text").alias("last_update"),
+                          time_shape(F.col("last_update_text")).alias("shape"))
+
+
+CASE_TIME_REJECTS_SQL = f"""WITH {MART_CTES_SQL}
+SELECT s.source_file, ('0x' || substr(md5(s.location_key), 1, 15))::BIGINT AS location_id, s.last_update,
+  CASE WHEN s.last_update IS NULL THEN NULL
+    WHEN strpos(s.last_update, '-') > 0 AND strpos(s.last_update, ' ') > 0 AND strpos(s.last_update, '+') > 0
+      THEN 'dash_offset'
+    WHEN strpos(s.last_update, '-') > 0 AND strpos(s.last_update, ' ') > 0 THEN 'dash'
+    WHEN strpos(s.last_update, '/') > 0 AND length(split_part(split_part(s.last_update, ' ', 1), '/', 3)) = 2
+      THEN 'slash_2'
+    WHEN strpos(s.last_update, '/') > 0 AND length(split_part(split_part(s.last_update, ' ', 1), '/', 3)) = 4
+      THEN 'slash_4'
+    WHEN strpos(s.last_update, '-') > 0 AND strpos(s.last_update, 'T') > 0 THEN 'iso_t'
+    ELSE 'other' END AS shape
+FROM s WHERE ({REPORT_TIME_SQL.replace('last_update', 's.last_update')}) IS NULL"""

@@ -255,3 +255,28 @@ updates AS (
 SELECT * FROM locations WHERE id NOT IN (SELECT id FROM updates)
 UNION ALL
 SELECT * FROM updates"""
+
+
+def resolution_balance(spark: SparkSession, root: str) -> DataFrame:
+    """One row showing that resolution removed only duplicates: rows before, removed, rows after
+    and the expected rows after (distinct located coordinate pairs plus unlocated rows)."""
+    locations, _ = case_mart(spark, root)
+    return resolve(locations).balance
+
+
+def mart_key_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Key checks of the case mart and the repaired mart: ``table, distinct_keys, row_count,
+    orphans`` (facts whose location id is not a location)."""
+    locations, cases = case_mart(spark, root)
+    run = resolve(locations)
+    repaired = repoint(cases, run.crosswalk)
+
+    def row(name: str, facts: DataFrame, locs: DataFrame) -> DataFrame:
+        return fact_checks(facts, locs).select(F.lit(name).alias("table"), "*")
+
+    loc = primary_key_report(locations, ["id"]).select(F.lit("locations").alias("table"), "*",
+                                                       F.lit(None).cast("bigint").alias("orphans"))
+    res = primary_key_report(run.resolved, ["id"]).select(F.lit("resolved_locations").alias("table"), "*",
+                                                          F.lit(None).cast("bigint").alias("orphans"))
+    return (loc.unionByName(res).unionByName(row("cases", cases, locations))
+            .unionByName(row("repaired_cases", repaired, run.resolved)))
