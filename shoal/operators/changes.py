@@ -65,11 +65,6 @@ def upsert_by_key(table: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return keep.unionByName(updates.select(*table.columns))
 
 
-def remove_by_key(table: DataFrame, key: str, value) -> tuple[DataFrame, DataFrame]:
-    """Remove rows whose ``key`` equals ``value``; returns ``(table, counts)`` with ``removed``."""
-    return delete_where(table, F.col(key) == F.lit(value))
-
-
 def append_and_update_mean(parents: DataFrame, children: DataFrame, new_children: DataFrame, parent_key: str,
                            child_key: str, value: str, mean: str, count: str) -> tuple[DataFrame, DataFrame]:
     """Append ``new_children`` and fold them into each parent's running mean.

@@ -102,6 +102,12 @@ def assign_document_ids(spark: SparkSession, root: str) -> DataFrame:
     return with_row_ids(reviews, "review_id")
 
 
+def app_review_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The reviews subcollection of the app documents: reviews of known apps with stable ids."""
+    apps, reviews = _tables(spark, root, "apps", "app_reviews")
+    return review_documents(apps, reviews)
+
+
 def nest_category_documents(spark: SparkSession, root: str) -> DataFrame:
     """The apps subcollection of every category: one row per distinct (category, known app)."""
     cats, links, apps = _tables(spark, root, "app_categories", "app_category_links", "apps")

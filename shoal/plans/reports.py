@@ -38,16 +38,6 @@ def facts_at(cases: DataFrame, locations: DataFrame, where: Column) -> DataFrame
     return cases.join(ids, "location_id", "left_semi")
 
 
-def latest_time(facts: DataFrame) -> Column:
-    """The latest ``last_update`` of ``facts``, as a scalar."""
-    return facts.agg(F.max("last_update")).scalar()
-
-
-def mean_at(cases: DataFrame, when: Column, column: str) -> Column:
-    """Mean of ``column`` over all facts stamped exactly ``when``, as a scalar."""
-    return cases.where(F.col("last_update") == when).agg(F.avg(column)).scalar()
-
-
 def total_in(facts: DataFrame, column: str, first_day: str, last_day: str) -> Column:
     """Sum of ``column`` over facts in the inclusive day range, as a scalar."""
     return facts.where(day_range(F.col("last_update"), first_day, last_day)).agg(F.sum(column)).scalar()

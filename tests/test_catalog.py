@@ -1,8 +1,6 @@
-import os
-
 from pyspark.sql import functions as F
 
-from shoal.plans import app_catalog, case_mart, report_views, reports
+from shoal.plans import app_catalog, report_views, reports
 from shoal.sources.sinks import replace_table
 from tests.conftest import as_bag, duckdb_rows, spark_rows
 

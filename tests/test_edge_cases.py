@@ -108,3 +108,20 @@ def test_key_and_foreign_key_checks_with_nulls(spark):
     assert orphan_count(child, "pid", parent, "id").first()["violations"] == 2
     report = constraint_report([("child.pid", child, "pid", parent, "id")]).first()
     assert (report["child_rows"], report["violations"]) == (3, 1)
+
+
+def test_row_balance(spark):
+    from shoal.operators.quality import row_balance
+    before = spark.range(5)
+    r = row_balance(before, before.where("id > 1")).first()
+    assert (r["rows_before"], r["rows_after"]) == (5, 3)
+
+
+def test_review_documents_drop_unknown_apps(spark):
+    from shoal.plans.app_documents import review_documents
+    apps = spark.createDataFrame([("a",)], "id string")
+    # Made-up reviews: two identical rows for a known app, one for an unknown app.
+    reviews = spark.createDataFrame([("a", "x", 5, None, "b"), ("a", "x", 5, None, "b"), ("zz", "y", 1, None, "c")],
+                                    "app_id string, author string, rating bigint, posted_at date, body string")
+    out = review_documents(apps, reviews).collect()
+    assert len(out) == 2 and len({r["review_id"] for r in out}) == 2
