@@ -54,7 +54,8 @@ def has_neighbours(sources: DataFrame, key: str, edges: DataFrame, targets: Sequ
     e = edges if rel_type is None else edges.where(F.col("rel_type") == rel_type)
     out = sources
     for t in targets:
-        linked = e.join(t.select(F.col("node_id").alias("dst")), "dst", "left_semi").select(F.col("src").alias(key))
+        linked = (e.join(t.select(F.col("node_id").alias("dst")), "dst", "left_semi")
+                  .select(F.col("src").alias(key)).distinct())
         out = out.join(linked, key, "left_semi")
     return out
 

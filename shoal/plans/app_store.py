@@ -65,18 +65,30 @@ def join_right_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_full(spark: SparkSession, root: str) -> DataFrame:
-    """Apps matched with reviews, keeping unreviewed apps and reviews of unknown apps."""
+    """Apps matched with reviews, keeping unreviewed apps and reviews of unknown apps.
+
+    Written as a full outer join's two halves: every review left-joined to its app, plus the apps
+    that no review names. Reviews concentrate on a few apps; with the reviews streamed on the left
+    of both joins, adaptive execution can split a popular app's reviews over several tasks, which
+    it cannot do for a full outer join.
+    """
     apps, reviews = load(spark, root, "apps", "app_reviews")
     a = apps.select(F.col("id").alias("app_id"), F.col("title").alias("app_title"))
     r = reviews.select(F.col("app_id").alias("review_app_id"), "author", F.col("rating").alias("review_rating"))
-    return a.join(r, a["app_id"] == r["review_app_id"], "full").select(
-        "app_id", "app_title", "review_app_id", "author", "review_rating")
+    matched = r.join(a, r["review_app_id"] == a["app_id"], "left")
+    reviewed = reviews.select(F.col("app_id")).where(F.col("app_id").isNotNull()).distinct()
+    unreviewed = a.join(reviewed, "app_id", "left_anti").select(
+        "app_id", "app_title", F.lit(None).cast("string").alias("review_app_id"),
+        F.lit(None).cast("string").alias("author"), F.lit(None).cast("bigint").alias("review_rating"))
+    cols = ["app_id", "app_title", "review_app_id", "author", "review_rating"]
+    return matched.select(*cols).unionByName(unreviewed.select(*cols))
 
 
 def join_semi(spark: SparkSession, root: str) -> DataFrame:
     """Apps with at least one review, each once."""
     apps, reviews = load(spark, root, "apps", "app_reviews")
-    return apps.join(reviews.select(F.col("app_id").alias("id")), "id", "left_semi").select(
+    reviewed = reviews.select(F.col("app_id").alias("id")).distinct()
+    return apps.join(reviewed, "id", "left_semi").select(
         "id", "title", "developer", "rating", "reviews_count")
 
 
@@ -88,7 +100,7 @@ def join_anti(spark: SparkSession, root: str, null_aware: bool = True) -> DataFr
     """
     apps, links = load(spark, root, "apps", "app_category_links")
     keys = links.select(F.col("app_id").alias("id"))
-    out = apps.join(keys.where(F.col("id").isNotNull()), "id", "left_anti").select("id", "title")
+    out = apps.join(keys.where(F.col("id").isNotNull()).distinct(), "id", "left_anti").select("id", "title")
     if null_aware:
         no_null_keys = keys.agg(F.count_if(F.col("id").isNull()) == 0).scalar()
         out = out.where(no_null_keys)
