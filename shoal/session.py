@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage intermediate files write below this folder, because it
-    is visible to every executor and survives the loss of any one of them.
+    is visible to every executor and survives the loss of any one of them. A session running in
+    local mode without the setting gets a fresh folder on the local disk (there is only one
+    machine); on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        path = tempfile.mkdtemp(prefix="shoal-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -95,3 +95,22 @@ def test_collection_level_counts(spark, sf001):
     out = {r["collection"]: r for r in app_documents.collection_level_counts(spark, sf001).collect()}
     assert out["apps"]["nested"] > 0 and out["reviews"]["top_level"] == 0
     assert out["reviews"]["total"] == out["reviews"]["nested"]
+
+
+def test_nest_then_flatten_returns_non_orphan_children(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    docs = app_documents.nest_app_documents(spark, root)
+    flat_features = (docs.select("id", F.explode("pricing_plans").alias("p"))
+                     .select("id", F.col("p.id").alias("plan_id"), F.explode("p.features").alias("feature")))
+    flat_benefits = docs.select("id", F.explode("key_benefits").alias("b")).select("id", "b.title", "b.description")
+    from tests.conftest import duckdb_rows
+    want_features = duckdb_rows("""SELECT p.app_id, p.id, f.feature FROM pricing_plans p
+        JOIN plan_features f ON f.pricing_plan_id = p.id AND f.app_id = p.app_id
+        WHERE p.app_id IN (SELECT id FROM apps)""", root)
+    want_benefits = duckdb_rows("""SELECT app_id, title, description FROM key_benefits
+        WHERE app_id IN (SELECT id FROM apps)""", root)
+    assert as_bag(spark_rows(flat_features)) == as_bag(want_features)
+    assert as_bag(spark_rows(flat_benefits)) == as_bag(want_benefits)
+    empty = docs.where(F.size("pricing_plans") == 0).count()
+    no_plans = duckdb_rows("SELECT count(*) FROM apps WHERE id NOT IN (SELECT app_id FROM pricing_plans)", root)[0][0]
+    assert empty == no_plans
