@@ -38,3 +38,14 @@ def test_profile_mart_tables(spark, data_dir):
         assert r["row_count"] == table.count()
         assert r["distinct_keys"] == table.select("category", "subcategory1", "subcategory2", "label").distinct().count()
         assert r["country_orphans"] is None
+
+
+def test_materialized_mart_equals_plan(spark, sf001):
+    from shoal.plans.locations import repaired_mart
+    from tests.conftest import as_bag, spark_rows
+    plain = repaired_mart(spark, sf001)
+    stored = repaired_mart(spark, sf001, materialize=True)
+    for a, b in zip(plain, stored):
+        assert as_bag(spark_rows(a)) == as_bag(spark_rows(b))
+    assert "InMemoryFileIndex" in stored[1]._jdf.queryExecution().optimizedPlan().toString() or \
+        "Relation" in stored[1]._jdf.queryExecution().optimizedPlan().toString()
