@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def graph_nodes(raw_nodes: DataFrame) -> DataFrame:
     """``node_id, labels, props`` with labels sorted and de-duplicated and props as a variant."""
-    return raw_nodes.select("node_id", F.array_sort(F.array_distinct("labels")).alias("labels"),
+    return raw_nodes.select("node_id", F.sort_array(F.array_distinct("labels")).alias("labels"),
                             F.try_parse_json("props").alias("props"))
 
 
