@@ -62,13 +62,20 @@ def load_and_validate(spark: SparkSession, folder: str, schemas: Mapping[str, St
     return tables, foreign_key_report(tables)
 
 
-def append_tables(spark: SparkSession, tables: Mapping[str, DataFrame], report: DataFrame, namespace: str) -> DataFrame:
-    """Append every table to ``namespace.<table>`` only if ``report`` shows no violation.
+def append_tables(spark: SparkSession, tables: Mapping[str, DataFrame], report: DataFrame, namespace: str,
+                  require_valid: bool = True, report_table: str | None = None) -> DataFrame:
+    """Append every table to ``namespace.<table>`` after the foreign-key ``report`` is complete.
 
-    Returns the row count per table after loading. Raises before writing anything otherwise.
+    The report is computed (and stored as ``report_table`` when given) before any table is
+    written. With ``require_valid`` a violation stops the load before anything is appended.
+    Returns the row count per table after loading.
     """
+    if report_table is not None:
+        ensure_namespace(spark, namespace)
+        report.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{report_table}")
+        report = spark.table(f"{namespace}.{report_table}")
     bad = report.agg(F.sum("violations")).first()[0]
-    if bad:
+    if require_valid and bad:
         raise ValueError(f"{bad} foreign key violations; nothing was appended")
     ensure_namespace(spark, namespace)
     counts = None
