@@ -89,6 +89,20 @@ def test_review_ids_unique_and_stable(spark, data_dir):
     assert first.select("review_id").distinct().count() == first.count()
     again = app_documents.assign_document_ids(spark, root)
     assert as_bag(spark_rows(first)) == as_bag(spark_rows(again))
+    reviews = spark.read.parquet(f"{root}/app_reviews.parquet")
+    relaid = app_documents.with_row_ids(reviews.repartition(5, "author").sortWithinPartitions("body"), "review_id")
+    assert as_bag(spark_rows(relaid)) == as_bag(spark_rows(first))
+
+
+def test_row_ids_number_many_copies(spark):
+    # Made-up rows: one row repeated 50 times across partitions, and two distinct rows.
+    rows = [("a", 1)] * 50 + [("b", 2), ("c", 3)]
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(7)
+    out = app_documents.with_row_ids(df, "rid").collect()
+    ids = [r["rid"] for r in out if r["k"] == "a"]
+    assert len(set(ids)) == 50
+    assert sorted(int(i.rsplit("-", 1)[1]) for i in ids) == list(range(50))
+    assert {r["rid"].rsplit("-", 1)[1] for r in out if r["k"] != "a"} == {"0"}
 
 
 def test_collection_level_counts(spark, sf001):
