@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
@@ -43,8 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, time-stamped folder name under the shared folder for one run of one job."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return f"{shared_dir(spark)}/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
