@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.changes import delete_where as delete_rows
 from shoal.operators.changes import update_where as update_rows
+from shoal.sources.sinks import replace_tables
 from shoal.tables import read_table
 
 APP_TABLES = ["apps", "app_categories", "app_category_links", "key_benefits", "pricing_plans", "plan_features",
@@ -157,6 +158,8 @@ def insert_related(tables: Mapping[str, DataFrame], new_rows: Mapping[str, DataF
     plan_features``. Returns ``(tables, report, problems)``: the new tables, a report
     ``table_name, rows_before, rows_after`` and a one-row ``problems`` count that must be 0 before
     anything is stored (app id unused, every category exists, every feature's plan is a new plan).
+    When there is a problem nothing changes: the report shows ``rows_after = rows_before`` and
+    ``store_related`` refuses to write.
     """
     apps = tables["apps"]
     new_app = new_rows["apps"]
@@ -168,18 +171,33 @@ def insert_related(tables: Mapping[str, DataFrame], new_rows: Mapping[str, DataF
              .join(new_rows["pricing_plans"].select(F.col("id").alias("pricing_plan_id")), "pricing_plan_id",
                    "left_anti").agg(F.count(F.lit(1))).scalar())
     problems = new_app.agg(F.count(F.lit(1)).alias("_n")).select((used + unknown_cat + stray).alias("problems"))
+    valid = problems.select(F.col("problems") == 0).scalar()
     out, parts = {}, []
     for name in ["apps", "app_category_links", "key_benefits", "pricing_plans", "plan_features"]:
         added = new_rows[name].agg(F.count(F.lit(1))).scalar()
         out[name] = tables[name].unionByName(new_rows[name].select(*tables[name].columns))
         counted = tables[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"))
-        parts.append(counted.select("table_name", "rows_before", (F.col("rows_before") + added).alias("rows_after")))
+        after = F.col("rows_before") + F.when(valid, added).otherwise(F.lit(0))
+        parts.append(counted.select("table_name", "rows_before", after.alias("rows_after")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
     return out, report, problems
 
 
+def store_related(spark: SparkSession, tables: Mapping[str, DataFrame], problems: DataFrame,
+                  namespace: str) -> None:
+    """Store the five tables of ``insert_related`` in ``namespace`` if ``problems`` is 0.
+
+    All five are written before any is swapped in (``replace_tables``); nothing is written when a
+    problem was found.
+    """
+    count = problems.first()["problems"]
+    if count:
+        raise ValueError(f"{count} problems in the new rows; nothing was stored")
+    replace_tables(spark, {f"{namespace}.{name}": df for name, df in tables.items()})
+
+
 # Reference SQL (DuckDB).
 JOIN_INNER_SQL = """SELECT a.id AS app_id, a.title AS app_title, a.rating, c.title AS category_title
 FROM app_category_links l JOIN apps a ON l.app_id = a.id JOIN app_categories c ON l.category_id = c.id

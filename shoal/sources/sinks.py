@@ -12,6 +12,33 @@ def text_dump(df: DataFrame, path: str) -> None:
               .alias("value")).write.mode("errorifexists").text(path)
 
 
+def _staging(name: str) -> str:
+    return f"{name}__staging"
+
+
+def write_staging(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Write ``df`` completely under the staging name of table ``name``."""
+    spark.sql(f"DROP TABLE IF EXISTS {_staging(name)}")
+    df.write.mode("errorifexists").format("parquet").saveAsTable(_staging(name))
+
+
+def swap_in(spark: SparkSession, name: str) -> None:
+    """Replace table ``name`` by its completed staging table."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    target = name if "." in name else name.split(".")[-1]
+    spark.sql(f"ALTER TABLE {_staging(name)} RENAME TO {target}")
+
+
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables: every new table is written completely before any old one is swapped
+    out, so a failed write leaves all old tables in place. The swaps themselves are a short series
+    of catalog renames; readers between them can see a mix of old and new tables."""
+    for name, df in tables.items():
+        write_staging(spark, df, name)
+    for name in tables:
+        swap_in(spark, name)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Store ``df`` as catalog table ``name``, replacing any old table of that name.
 
@@ -19,10 +46,5 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     and the staging table renamed. Views that refer to ``name`` resolve to the new rows. ``df`` may
     read the table it replaces, because the old files stay until the new ones are complete.
     """
-    staging = f"{name}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    df.write.mode("errorifexists").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    short = name.split(".")[-1]
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {short}" if "." not in name else
-              f"ALTER TABLE {staging} RENAME TO {name}")
+    write_staging(spark, df, name)
+    swap_in(spark, name)

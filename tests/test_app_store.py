@@ -128,3 +128,36 @@ def test_nest_then_flatten_returns_non_orphan_children(spark, data_dir):
     empty = docs.where(F.size("pricing_plans") == 0).count()
     no_plans = duckdb_rows("SELECT count(*) FROM apps WHERE id NOT IN (SELECT app_id FROM pricing_plans)", root)[0][0]
     assert empty == no_plans
+
+
+def _related_tables(spark):
+    apps = spark.createDataFrame([("a1", "A")], "id string, title string")
+    links = spark.createDataFrame([("a1", "c1")], "app_id string, category_id string")
+    benefits = spark.createDataFrame([("a1", "fast")], "app_id string, title string")
+    plans = spark.createDataFrame([("p1", "a1")], "id string, app_id string")
+    features = spark.createDataFrame([("p1", "a1", "x")], "pricing_plan_id string, app_id string, feature string")
+    return {"apps": apps, "app_category_links": links, "key_benefits": benefits, "pricing_plans": plans,
+            "plan_features": features}
+
+
+def test_insert_related_all_or_nothing(spark):
+    tables = _related_tables(spark)
+    cats = spark.createDataFrame([("c1",)], "id string")
+    good = {
+        "apps": spark.createDataFrame([("a2", "B")], "id string, title string"),
+        "app_category_links": spark.createDataFrame([("a2", "c1")], "app_id string, category_id string"),
+        "key_benefits": spark.createDataFrame([("a2", "cheap")], "app_id string, title string"),
+        "pricing_plans": spark.createDataFrame([("p2", "a2")], "id string, app_id string"),
+        "plan_features": spark.createDataFrame([("p2", "a2", "y")], "pricing_plan_id string, app_id string, feature string"),
+    }
+    out, report, problems = app_store.insert_related(tables, good, cats)
+    assert problems.first()["problems"] == 0
+    assert {r[0]: (r[1], r[2]) for r in report.collect()}["apps"] == (1, 2)
+    app_store.store_related(spark, out, problems, "default")
+    assert spark.table("default.apps").count() == 2 and spark.table("default.plan_features").count() == 2
+    bad = dict(good, app_category_links=spark.createDataFrame([("a2", "nope")], "app_id string, category_id string"))
+    _, report, problems = app_store.insert_related(tables, bad, cats)
+    assert problems.first()["problems"] == 1
+    assert all(r["rows_after"] == r["rows_before"] for r in report.collect())
+    with pytest.raises(ValueError):
+        app_store.store_related(spark, out, problems, "default")
