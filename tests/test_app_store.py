@@ -161,3 +161,28 @@ def test_insert_related_all_or_nothing(spark):
     assert all(r["rows_after"] == r["rows_before"] for r in report.collect())
     with pytest.raises(ValueError):
         app_store.store_related(spark, out, problems, "default")
+
+
+def test_changes_stored_in_place_of_their_inputs(spark):
+    from shoal.sources.sinks import replace_table, replace_tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    for name, df in _related_tables(spark).items():
+        replace_table(spark, df, f"shop.{name}")
+    names = list(_related_tables(spark))
+    current = {n: spark.table(f"shop.{n}") for n in names}
+    out, removed = app_store.delete_cascade(current, "a1")
+    assert {r[0]: r[1] for r in removed.collect()} == {n: 1 for n in names}
+    replace_tables(spark, {f"shop.{n}": df for n, df in out.items()})
+    assert all(spark.table(f"shop.{n}").count() == 0 for n in names)
+
+    apps = spark.createDataFrame([("x", 4.0, 8)], "id string, rating double, reviews_count bigint")
+    reviews = spark.createDataFrame([("x", 3)], "app_id string, rating bigint")
+    replace_table(spark, apps, "shop.apps_r")
+    replace_table(spark, reviews, "shop.reviews_r")
+    new = spark.createDataFrame([("x", 5), ("x", 4)], "app_id string, rating bigint")
+    updated, appended = changes.append_and_update_mean(spark.table("shop.apps_r"), spark.table("shop.reviews_r"), new,
+                                                       "id", "app_id", "rating", "rating", "reviews_count")
+    replace_tables(spark, {"shop.apps_r": updated, "shop.reviews_r": appended})
+    row = spark.table("shop.apps_r").first()
+    assert abs(row["rating"] - 4.1) < 1e-12 and row["reviews_count"] == 10
+    assert spark.table("shop.reviews_r").count() == 3
