@@ -48,3 +48,9 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """
     write_staging(spark, df, name)
     swap_in(spark, name)
+
+
+def append_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to catalog table ``name`` (created on first use) and return the table."""
+    df.write.mode("append").format("parquet").saveAsTable(name)
+    return spark.table(name)
