@@ -5,14 +5,15 @@ survivors and standardized rows under a run folder, crosswalk table, resolved ta
 stores the facts, and returns one row per check. Each step reads the tables the previous step
 stored, so lineage is cut at every table and a lost executor only repeats the current step.
 
-``run_state_code_update`` and ``run_profile_mart`` do the same for the state-code upsert and the
-census profile tables.
+``run_state_code_update``, ``run_shared_coordinate_resolution`` and ``run_profile_mart`` do the
+same for the state-code upsert, the shared-coordinate resolution and the census profile tables.
 
 Command line::
 
     python -m shoal.plans.pipeline case-mart --root /data/exports --mart datamart
     python -m shoal.plans.pipeline profiles --root /data/exports --mart datamart
     python -m shoal.plans.pipeline state-codes --table datamart.locations
+    python -m shoal.plans.pipeline shared-coordinates --table datamart.locations --crosswalk datamart.junction
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.quality import orphan_count, primary_key_report
 from shoal.plans.case_mart import build_cases, build_locations, parse_facts, staged_reports
-from shoal.plans.locations import STATE_PATCHES, fact_checks, repoint, resolve, standardize_codes
+from shoal.plans.locations import STATE_PATCHES, fact_checks, repoint, resolve, resolve_candidates, standardize_codes
 from shoal.plans.profile_mart import PROFILES, profile_checks, profile_tables
 from shoal.session import prepare, run_folder
 from shoal.sources.catalog import ensure_namespace
@@ -106,6 +107,21 @@ def run_state_code_update(spark: SparkSession, table: str, dump_folder: str | No
                          F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
 
 
+def run_shared_coordinate_resolution(spark: SparkSession, table: str, crosswalk_table: str) -> DataFrame:
+    """Resolve the shared-coordinate candidates of catalog table ``table`` in place.
+
+    Stores the crosswalk of removed to kept ids, removes the losing candidates, then upserts the
+    rows corrected by state-code expansion (corrected rows replace rows with the same id), and
+    replaces the table. Returns the stored table.
+    """
+    prepare(spark)
+    remaining, xwalk = resolve_candidates(spark.table(table))
+    replace_table(spark, xwalk, crosswalk_table)
+    corrected, _ = standardize_codes(remaining)
+    replace_table(spark, corrected, table)
+    return spark.table(table)
+
+
 def run_profile_mart(spark: SparkSession, root: str, mart: str = "datamart") -> DataFrame:
     """Store the four United States profile tables in ``mart``; returns one row of key and country
     checks per profile. Country is checked against ``mart.locations`` when it exists."""
@@ -129,18 +145,21 @@ def run_profile_mart(spark: SparkSession, root: str, mart: str = "datamart") ->
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shoal.plans.pipeline")
-    parser.add_argument("job", choices=["case-mart", "profiles", "state-codes"])
+    parser.add_argument("job", choices=["case-mart", "profiles", "state-codes", "shared-coordinates"])
     parser.add_argument("--root", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--mart", default="datamart", help="namespace of the stored tables")
-    parser.add_argument("--table", help="location table for state-codes")
+    parser.add_argument("--table", help="location table for state-codes and shared-coordinates")
+    parser.add_argument("--crosswalk", help="crosswalk table written by shared-coordinates")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"shoal-{args.job}").getOrCreate()
     if args.job == "case-mart":
         result = run_case_pipeline(spark, args.root, args.mart)
     elif args.job == "profiles":
         result = run_profile_mart(spark, args.root, args.mart)
-    else:
+    elif args.job == "state-codes":
         result = run_state_code_update(spark, args.table)
+    else:
+        result = run_shared_coordinate_resolution(spark, args.table, args.crosswalk)
     result.show(truncate=False)
 
 

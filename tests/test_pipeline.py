@@ -49,3 +49,17 @@ def test_materialized_mart_equals_plan(spark, sf001):
         assert as_bag(spark_rows(a)) == as_bag(spark_rows(b))
     assert "InMemoryFileIndex" in stored[1]._jdf.queryExecution().optimizedPlan().toString() or \
         "Relation" in stored[1]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shared_coordinate_resolution_in_place(spark, data_dir):
+    from shoal.plans import locations as loc
+    root = os.path.join(data_dir, "sf0.01")
+    pipeline.run_case_pipeline(spark, root, mart="mart_shared")
+    before = spark.table("mart_shared.locations")
+    remaining, xwalk = loc.resolve_candidates(before)
+    expected_rows = remaining.count()
+    out = pipeline.run_shared_coordinate_resolution(spark, "mart_shared.locations", "mart_shared.shared_crosswalk")
+    assert out.count() == expected_rows
+    removed = {r[0] for r in spark.table("mart_shared.shared_crosswalk").select("rid_id").collect()}
+    assert not removed & {r[0] for r in out.select("id").collect()}
+    assert out.where("country = 'US' AND length(state) = 2 AND upper(state) IN ('TX', 'CA', 'WY')").count() == 0
