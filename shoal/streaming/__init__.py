@@ -1,0 +1 @@
+"""Incremental, exactly-once loading of arriving report files with Structured Streaming."""
