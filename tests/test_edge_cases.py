@@ -125,3 +125,14 @@ def test_review_documents_drop_unknown_apps(spark):
                                     "app_id string, author string, rating bigint, posted_at date, body string")
     out = review_documents(apps, reviews).collect()
     assert len(out) == 2 and len({r["review_id"] for r in out}) == 2
+
+
+def test_patches_apply_exact_matches_only(spark):
+    from shoal.operators.resolution import apply_patches
+    from shoal.plans.locations import STATE_PATCHES
+    df = spark.createDataFrame([("D.C.", "k1"), ("TX (From Diamond Princess)", "k2"), (" D.C.", "k3"), (None, "k4")],
+                               "state string, combined_key string")
+    got = [tuple(r) for r in apply_patches(df, STATE_PATCHES).collect()]
+    assert got == [("District of Columbia", "k1"), ("Texas", "Diamond Princess, Lackland, Texas, US"),
+                   (" D.C.", "k3"), (None, "k4")]
+    assert [tuple(r) for r in apply_patches(df, ()).collect()] == [tuple(r) for r in df.collect()]
