@@ -4,14 +4,15 @@ Per profile: labels are trimmed of edge whitespace; the four measures keep only
 and become ``decimal(38,9)`` (empty gives NULL); lines with no estimate, margin and percent are
 dropped; the ordered ``classify`` rules set ``category``, ``subcategory1`` and ``subcategory2``;
 then a percent equal to the estimate is cleared, exact duplicates collapse, and the ``prune``
-rules delete unwanted lines. ``country`` is 'US'; ``subcategory2`` is used by demographics only.
+rules delete unwanted lines. Rules may test ``parent``, the label a line is listed under (found from
+indentation), which tells repeated labels such as "Male" under different groups apart. ``country`` is 'US'; ``subcategory2`` is used by demographics only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.text import edge_trim, number_text_to_decimal
@@ -48,6 +49,8 @@ DEFAULT_RULES: dict[str, tuple[tuple[Rule, ...], tuple[Rule, ...]]] = {
             Rule(target="subcategory1", value="two or more races", labels=("Two or more races",)),
             _section("hispanic or latino and race", ["Hispanic or Latino (of any race)", "Not Hispanic or Latino"]),
             Rule(target="subcategory2", value="total", labels=("Total population", "18 years and over")),
+            Rule(target="subcategory2", value="all ages", column="parent", equals="Total population"),
+            Rule(target="subcategory2", value="18 years and over", column="parent", equals="18 years and over"),
         ),
         (Rule(labels=("Total housing units",), delete=True),),
     ),
@@ -102,9 +105,32 @@ DEFAULT_RULES: dict[str, tuple[tuple[Rule, ...], tuple[Rule, ...]]] = {
 }
 
 
+# Deepest label indentation (leading whitespace characters) that ``parent`` looks through.
+MAX_INDENT = 24
+
+
+def with_parent(lines: DataFrame) -> DataFrame:
+    """Add ``parent``: the trimmed label of the nearest earlier line (same geography and profile)
+    that is indented less, i.e. the line this one is listed under; NULL for top-level lines.
+
+    One window pass: for every indentation depth the latest earlier line at that depth is carried
+    forward, and the parent is the latest of those at a smaller depth.
+    """
+    raw = F.col("label")
+    indent = F.length(raw) - F.length(F.regexp_replace(raw, r"(?U)^\s+", ""))
+    rows = lines.withColumn("_indent", indent)
+    earlier = (Window.partitionBy("geo_name", "profile").orderBy("line_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    line = F.struct(F.col("line_no").alias("n"), edge_trim(raw).alias("label"))
+    candidates = [F.when(F.col("_indent") > k, F.last(F.when(F.col("_indent") == k, line), ignorenulls=True)
+                         .over(earlier)) for k in range(MAX_INDENT + 1)]
+    parent = F.greatest(*candidates)
+    return rows.withColumn("parent", parent.getField("label")).drop("_indent")
+
+
 def clean_profile(lines: DataFrame, profile: str) -> DataFrame:
-    """Typed lines of one profile before classification (heading lines dropped)."""
-    rows = lines.where(F.col("profile") == profile).select(
+    """Typed lines of one profile before classification (heading lines dropped), with ``parent``."""
+    rows = with_parent(lines.where(F.col("profile") == profile)).select(
         F.lit(profile).alias("profile"),
         F.lit("US").alias("country"),
         F.lit(None).cast("string").alias("category"),
@@ -115,6 +141,7 @@ def clean_profile(lines: DataFrame, profile: str) -> DataFrame:
         number_text_to_decimal(F.col("margin_of_error")).alias("error_margin"),
         number_text_to_decimal(F.col("percent")).alias("percent"),
         number_text_to_decimal(F.col("percent_margin_of_error")).alias("error_margin_percent"),
+        "parent",
     )
     return rows.dropna(how="all", subset=["estimate", "error_margin", "percent"])
 

@@ -51,3 +51,20 @@ def test_mart_rows_match_cleaning(spark, sf001):
         AND NOT (profile = 'housing' AND l = 'Not computed') GROUP BY profile""", sf001))
     assert per == want
     assert out.where(F.col("category").isNull()).count() == 0
+
+
+def test_parent_from_indentation(spark):
+    census = spark.createDataFrame(
+        [("US", "d", 1, "Total population"), ("US", "d", 2, "  Male"), ("US", "d", 3, "  18 years and over"),
+         ("US", "d", 4, "    Male"), ("US", "d", 5, "\tTabbed"), ("US", "d", 6, "Next")],
+        "geo_name string, profile string, line_no int, label string")
+    got = [r["parent"] for r in profile_mart.with_parent(census).orderBy("line_no").collect()]
+    assert got == [None, "Total population", "Total population", "18 years and over", "Total population", None]
+
+
+def test_default_rules_give_unique_keys(spark, sf001):
+    out = profile_mart.build_profile_mart(spark, sf001)
+    for profile in profile_mart.PROFILES:
+        part = out.where(F.col("profile") == profile)
+        keys = part.select("category", "subcategory1", "subcategory2", "label").distinct().count()
+        assert keys == part.count(), profile
