@@ -63,3 +63,11 @@ def test_shared_coordinate_resolution_in_place(spark, data_dir):
     removed = {r[0] for r in spark.table("mart_shared.shared_crosswalk").select("rid_id").collect()}
     assert not removed & {r[0] for r in out.select("id").collect()}
     assert out.where("country = 'US' AND length(state) = 2 AND upper(state) IN ('TX', 'CA', 'WY')").count() == 0
+
+
+def test_profile_country_checked_against_locations(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    pipeline.run_case_pipeline(spark, root, mart="mart_pc")
+    out = {r["profile"]: r for r in pipeline.run_profile_mart(spark, root, mart="mart_pc").collect()}
+    assert all(r["country_orphans"] == 0 for r in out.values())
+    assert all(r["distinct_keys"] == r["row_count"] for r in out.values())
