@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.graph import detach_delete, graph_nodes, has_neighbours, hop, prop_number, prop_text, with_label
+from shoal.sources.catalog import ensure_namespace
+from shoal.sources.sinks import replace_tables
 from shoal.tables import read_table
 
 LISTING_COLUMNS = ["name", "property_type", "price", "availability_365", "listing_id"]
@@ -164,6 +166,33 @@ def graph_detach_delete(spark: SparkSession, root: str, match: Column | None = N
     return detach_delete(nodes, edges, F.lit(True) if match is None else match)[1]
 
 
+def store_graph(spark: SparkSession, root: str, namespace: str) -> DataFrame:
+    """Store the graph as ``namespace.nodes`` (props as a variant, labels sorted) and
+    ``namespace.edges`` (edges joining two existing nodes, with end labels), and
+    ``namespace.dangling_edges``; returns one row: nodes, edges, dangling_edges."""
+    ensure_namespace(spark, namespace)
+    nodes, edges = load_graph(spark, root)
+    labelled, dangling = build_graph(nodes, edges)
+    replace_tables(spark, {f"{namespace}.nodes": nodes, f"{namespace}.edges": labelled,
+                           f"{namespace}.dangling_edges": dangling})
+    count = F.count(F.lit(1))
+    return spark.table(f"{namespace}.nodes").agg(count.alias("nodes")).select(
+        "nodes", spark.table(f"{namespace}.edges").agg(count).scalar().alias("edges"),
+        spark.table(f"{namespace}.dangling_edges").agg(count).scalar().alias("dangling_edges"))
+
+
+def detach_delete_stored(spark: SparkSession, namespace: str, match: Column) -> DataFrame:
+    """Remove the nodes of ``namespace.nodes`` matching ``match`` and every edge touching them, storing
+    both tables in place; returns one row: nodes and edges remaining."""
+    nodes, edges = spark.table(f"{namespace}.nodes"), spark.table(f"{namespace}.edges")
+    kept_nodes, kept_edges = detach_delete(nodes, edges.select("edge_id", "src", "dst", "rel_type"), match)
+    kept_edges = edges.join(kept_edges.select("edge_id"), "edge_id", "left_semi")
+    replace_tables(spark, {f"{namespace}.nodes": kept_nodes, f"{namespace}.edges": kept_edges})
+    count = F.count(F.lit(1))
+    return spark.table(f"{namespace}.nodes").agg(count.alias("nodes")).select(
+        "nodes", spark.table(f"{namespace}.edges").agg(count).scalar().alias("edges"))
+
+
 # Reference SQL (DuckDB).
 _LISTINGS_SQL = """SELECT node_id AS l_id, json_extract_string(props, '$.name') AS name,
   json_extract_string(props, '$.property_type') AS property_type,

@@ -56,3 +56,21 @@ def test_existence_test_never_multiplies(spark):
 def test_scan_returns_at_most_n_distinct_edges(spark, sf001):
     out = graph.graph_scan(spark, sf001, n=10)
     assert out.count() == 10 and out.select("edge_id").distinct().count() == 10
+
+
+def test_store_graph_and_detach_delete(spark, data_dir):
+    from tests.conftest import duckdb_rows
+    root = os.path.join(data_dir, "odd")
+    report = graph.store_graph(spark, root, "rental").first()
+    n_nodes = duckdb_rows("SELECT count(*) FROM rental_nodes", root)[0][0]
+    dangling = duckdb_rows("""SELECT count(*) FROM rental_edges WHERE src NOT IN (SELECT node_id FROM rental_nodes)
+        OR dst NOT IN (SELECT node_id FROM rental_nodes)""", root)[0][0]
+    n_edges = duckdb_rows("SELECT count(*) FROM rental_edges", root)[0][0]
+    assert (report["nodes"], report["edges"], report["dangling_edges"]) == (n_nodes, n_edges - dangling, dangling)
+    amenity = F.array_contains("labels", "Amenity")
+    left = graph.detach_delete_stored(spark, "rental", amenity).first()
+    n_amen = duckdb_rows("SELECT count(*) FROM rental_nodes WHERE list_contains(labels, 'Amenity')", root)[0][0]
+    n_has = duckdb_rows("SELECT count(*) FROM rental_edges WHERE rel_type = 'HAS'", root)[0][0]
+    assert left["nodes"] == n_nodes - n_amen and left["edges"] == n_edges - dangling - n_has
+    everything = graph.detach_delete_stored(spark, "rental", F.lit(True)).first()
+    assert (everything["nodes"], everything["edges"]) == (0, 0)
