@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoal.sources.sinks import text_dump
 from shoal.tables import read_table
 
 
@@ -41,21 +42,28 @@ def plan_documents(plans: DataFrame, features: DataFrame) -> DataFrame:
     return joined.groupBy(plans["app_id"]).agg(F.collect_list(plan).alias("pricing_plans"))
 
 
-def benefit_documents(benefits: DataFrame) -> DataFrame:
-    """``app_id, key_benefits``: each app's benefits."""
-    return benefits.groupBy("app_id").agg(
-        F.collect_list(F.struct("title", "description")).alias("key_benefits"))
+BENEFIT_WITH_ID_DDL = "struct<benefit_id:string,title:string,description:string>"
 
 
-def app_documents(apps: DataFrame, plans: DataFrame, features: DataFrame, benefits: DataFrame) -> DataFrame:
+def benefit_documents(benefits: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``app_id, key_benefits``: each app's benefits, with a stable ``benefit_id`` if asked."""
+    fields = ["title", "description"]
+    if with_ids:
+        benefits, fields = with_row_ids(benefits, "benefit_id"), ["benefit_id", *fields]
+    return benefits.groupBy("app_id").agg(F.collect_list(F.struct(*fields)).alias("key_benefits"))
+
+
+def app_documents(apps: DataFrame, plans: DataFrame, features: DataFrame, benefits: DataFrame,
+                  benefit_ids: bool = False) -> DataFrame:
     """One document per app with its plans (and their features) and key benefits embedded."""
     p = plan_documents(plans, features).withColumnRenamed("app_id", "_pa")
-    b = benefit_documents(benefits).withColumnRenamed("app_id", "_ba")
+    b = benefit_documents(benefits, benefit_ids).withColumnRenamed("app_id", "_ba")
     docs = apps.join(p, apps["id"] == p["_pa"], "left").join(b, apps["id"] == b["_ba"], "left")
     return docs.select(
         "id", "title", "developer", "rating", "reviews_count",
         _empty_array_if_null("pricing_plans", PLAN_DDL).alias("pricing_plans"),
-        _empty_array_if_null("key_benefits", BENEFIT_DDL).alias("key_benefits"),
+        _empty_array_if_null("key_benefits", BENEFIT_WITH_ID_DDL if benefit_ids else BENEFIT_DDL)
+        .alias("key_benefits"),
     )
 
 
@@ -185,6 +193,25 @@ def collection_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
         "id", "title", "rating")
 
 
+def store_app_documents(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the app documents and their reviews subcollection as JSON lines under ``folder``.
+
+    ``<folder>/apps`` holds one document per app with its plans (and features) and its benefits,
+    each benefit carrying a stable ``benefit_id``; ``<folder>/reviews`` holds one document per review
+    of a known app with its stable ``review_id``. Returns one row: apps, benefits, reviews written.
+    """
+    apps, plans, features, benefits, reviews = _tables(
+        spark, root, "apps", "pricing_plans", "plan_features", "key_benefits", "app_reviews")
+    docs = app_documents(apps, plans, features, benefits, benefit_ids=True)
+    text_dump(docs, f"{folder}/apps")
+    text_dump(review_documents(apps, reviews), f"{folder}/reviews")
+    written = spark.read.json(f"{folder}/apps")
+    count = F.count(F.lit(1))
+    return written.agg(count.alias("apps")).select(
+        "apps", written.select(F.explode("key_benefits")).agg(count).scalar().alias("benefits"),
+        spark.read.json(f"{folder}/reviews").agg(count).scalar().alias("reviews"))
+
+
 # Reference SQL (DuckDB).
 COLLECTION_GROUP_SQL = """
 SELECT 'apps' AS collection, 1 AS depth, count(*) AS documents FROM apps

@@ -186,3 +186,16 @@ def test_changes_stored_in_place_of_their_inputs(spark):
     row = spark.table("shop.apps_r").first()
     assert abs(row["rating"] - 4.1) < 1e-12 and row["reviews_count"] == 10
     assert spark.table("shop.reviews_r").count() == 3
+
+
+def test_store_app_documents(spark, data_dir):
+    import tempfile
+    from tests.conftest import duckdb_rows
+    root = os.path.join(data_dir, "odd")
+    folder = os.path.join(tempfile.mkdtemp(prefix="shoal-docs-"), "out")
+    counts = app_documents.store_app_documents(spark, root, folder).first()
+    want_benefits = duckdb_rows("SELECT count(*) FROM key_benefits WHERE app_id IN (SELECT id FROM apps)", root)[0][0]
+    want_reviews = duckdb_rows("SELECT count(*) FROM app_reviews WHERE app_id IN (SELECT id FROM apps)", root)[0][0]
+    assert counts["benefits"] == want_benefits and counts["reviews"] == want_reviews
+    benefit_ids = spark.read.json(f"{folder}/apps").select(F.explode("key_benefits.benefit_id")).distinct().count()
+    assert benefit_ids == want_benefits
