@@ -91,6 +91,13 @@ def resolve_locations(spark: SparkSession, root: str) -> DataFrame:
     return resolve(locations).resolved
 
 
+def location_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Every location id removed by resolution with the id kept at its coordinates:
+    kept_id, rid_id, latitude, longitude (the removed row's coordinates)."""
+    locations, _ = case_mart(spark, root)
+    return resolve(locations).crosswalk
+
+
 def repoint(cases: DataFrame, xwalk: DataFrame) -> DataFrame:
     """Move facts of removed ids to their kept id, keep the top-ranked facts per (location, time)
     and collapse exact copies."""
@@ -209,6 +216,14 @@ repaired AS (
       ORDER BY confirmed DESC NULLS LAST, deaths DESC NULLS LAST, recovered DESC NULLS LAST) AS r
     FROM moved) WHERE r = 1)"""
 
+LOCATION_CROSSWALK_SQL = f"""WITH {RESOLUTION_CTES_SQL},
+pairs AS (
+  SELECT r.id AS rid_id, min(struct_pack(k := v.id, la := r.latitude, lo := r.longitude)) AS m
+  FROM removed r JOIN survivors v ON r.g_lat IS NOT DISTINCT FROM v.g_lat AND r.g_lon IS NOT DISTINCT FROM v.g_lon
+    AND r.g_id IS NOT DISTINCT FROM v.g_id
+  GROUP BY r.id)
+SELECT m.k AS kept_id, rid_id, m.la AS latitude, m.lo AS longitude FROM pairs"""
+
 RESOLVE_LOCATIONS_SQL = f"""WITH {RESOLUTION_CTES_SQL}
 SELECT id, fips, admin2, city, state, country, latitude, longitude, combined_key FROM resolved"""
 

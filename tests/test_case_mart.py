@@ -12,6 +12,7 @@ CASES = [
     (case_mart.value_counts, case_mart.VALUE_COUNTS_SQL),
     (case_mart.profile_formats, case_mart.PROFILE_FORMATS_SQL),
     (locations.resolve_locations, locations.RESOLVE_LOCATIONS_SQL),
+    (locations.location_crosswalk, locations.LOCATION_CROSSWALK_SQL),
     (locations.repoint_facts, locations.REPOINT_FACTS_SQL),
     (locations.resolve_shared_coordinates, locations.RESOLVE_SHARED_COORDINATES_SQL),
     (locations.standardize_state_codes, locations.STANDARDIZE_STATE_CODES_SQL),
