@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions import documents as d
 from shoal.sources.documents import parse_documents
+from shoal.sources.sinks import replace_tables
 from shoal.tables import read_table
 
 
@@ -24,6 +25,16 @@ def product_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs
 
 
+def store_documents(spark: SparkSession, root: str, table: str, rejects_table: str) -> DataFrame:
+    """Parse the collection once and store it as ``table(_id, doc VARIANT)``, with lines that are not
+    JSON objects in ``rejects_table``; returns the stored documents. Later finds read the parsed
+    values instead of parsing text again."""
+    raw = read_table(spark, root, "product_docs")
+    docs, rejects = parse_documents(raw.select(F.col("doc").alias("value")))
+    replace_tables(spark, {table: docs, rejects_table: rejects})
+    return spark.table(table)
+
+
 def doc_count(spark: SparkSession, root: str, packaging: str = "Glass") -> DataFrame:
     """One row: all documents, and those whose packaging equals ``packaging``."""
     docs = product_documents(spark, root)

@@ -57,3 +57,16 @@ def test_set_field_keeps_other_fields(spark, sf001):
     assert {k: v for k, v in docs[target].items() if k != "creator"} == {k: v for k, v in raw[target].items() if k != "creator"}
     changed = [k for k in docs if docs[k] != raw[k]]
     assert changed == [target]
+
+
+def test_stored_documents_answer_like_raw(spark, sf001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS catalog_docs")
+    stored = product_docs.store_documents(spark, sf001, "catalog_docs.products", "catalog_docs.rejects")
+    raw = product_docs.product_documents(spark, sf001)
+    assert stored.schema["doc"].dataType.simpleString() == "variant"
+    assert spark.table("catalog_docs.rejects").count() == 0
+    eq = {"manufacturing_places": "France", "stores": "Kornhaus"}
+    fields = ["code", "creator", "product_name"]
+    from tests.conftest import as_bag, spark_rows
+    assert as_bag(spark_rows(product_docs.find_equal(stored, eq, fields, ["brands"]))) == \
+        as_bag(spark_rows(product_docs.find_equal(raw, eq, fields, ["brands"])))
