@@ -1,4 +1,4 @@
-"""Distributed line numbering against enumerating the lines of each file in Python."""
+"""Distributed numbering (file line numbers, ids of identical rows) against brute-force versions."""
 
 import os
 import tempfile
@@ -31,3 +31,22 @@ def test_line_numbers_survive_small_splits(spark, contents):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == want
+
+
+rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 2)), min_size=1, max_size=80)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows, st.integers(1, 9))
+def test_row_ids_do_not_depend_on_layout(spark, data, parts):
+    from collections import Counter
+
+    from shoal.plans.app_documents import with_row_ids
+    df = spark.createDataFrame(data, "k string, v int")
+    one = {(r["k"], r["v"], r["rid"]) for r in with_row_ids(df.coalesce(1), "rid").collect()}
+    many = {(r["k"], r["v"], r["rid"]) for r in with_row_ids(df.repartition(parts), "rid").collect()}
+    assert one == many and len(one) == len(data)
+    per_row = Counter((k, v) for k, v, _ in one)
+    for (k, v), n in per_row.items():
+        ordinals = sorted(int(rid.rsplit("-", 1)[1]) for kk, vv, rid in one if (kk, vv) == (k, v))
+        assert ordinals == list(range(n))
