@@ -71,3 +71,11 @@ def test_profile_country_checked_against_locations(spark, data_dir):
     out = {r["profile"]: r for r in pipeline.run_profile_mart(spark, root, mart="mart_pc").collect()}
     assert all(r["country_orphans"] == 0 for r in out.values())
     assert all(r["distinct_keys"] == r["row_count"] for r in out.values())
+
+
+def test_state_code_update_twice_changes_nothing(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    pipeline.run_case_pipeline(spark, root, mart="mart_twice")
+    pipeline.run_state_code_update(spark, "mart_twice.locations")
+    second = pipeline.run_state_code_update(spark, "mart_twice.locations").collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in second)
