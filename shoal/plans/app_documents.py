@@ -67,8 +67,8 @@ def app_documents(apps: DataFrame, plans: DataFrame, features: DataFrame, benefi
     )
 
 
-# Largest number of (repeated content, partition) pairs joined back by broadcast.
-BROADCAST_COPY_BLOCKS = 1_000_000
+# Largest number of (repeated content, partition) pairs joined back by broadcast (about 100 bytes each).
+BROADCAST_COPY_BLOCKS = 200_000
 
 
 def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:

@@ -34,7 +34,7 @@ REPORT_TYPES: dict[str, str] = {
 }
 
 MAX_HEADER_VERSIONS = 64
-BROADCAST_FILES = 200_000
+BROADCAST_FILES = 50_000
 
 
 def _header_names(header: str) -> list[str]:
