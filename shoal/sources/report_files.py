@@ -34,6 +34,7 @@ REPORT_TYPES: dict[str, str] = {
 }
 
 MAX_HEADER_VERSIONS = 64
+# Largest file count whose header rows (one per file) are joined back by broadcast.
 BROADCAST_FILES = 50_000
 
 
