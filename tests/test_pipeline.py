@@ -79,3 +79,11 @@ def test_state_code_update_twice_changes_nothing(spark, data_dir):
     pipeline.run_state_code_update(spark, "mart_twice.locations")
     second = pipeline.run_state_code_update(spark, "mart_twice.locations").collect()
     assert all(r["rows_before"] == r["rows_after"] for r in second)
+
+
+def test_shared_coordinate_resolution_twice_removes_nothing_more(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    pipeline.run_case_pipeline(spark, root, mart="mart_shared2")
+    first = pipeline.run_shared_coordinate_resolution(spark, "mart_shared2.locations", "mart_shared2.xw1").count()
+    second = pipeline.run_shared_coordinate_resolution(spark, "mart_shared2.locations", "mart_shared2.xw2").count()
+    assert first == second and spark.table("mart_shared2.xw2").count() == 0
