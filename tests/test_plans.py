@@ -24,6 +24,7 @@ JOBS = [
     case_mart.profile_formats, case_mart.value_counts, case_mart.preview, case_mart.case_time_rejects,
     locations.resolve_locations, locations.repoint_facts, locations.resolve_shared_coordinates,
     locations.standardize_state_codes, locations.resolution_balance, locations.mart_key_checks,
+    locations.location_crosswalk,
     reports.allocate_rate, reports.allocate_rate_chain, reports.allocate_day_total, reports.allocate_scaled_total,
     reports.allocate_raw_percent, reports.allocate_regional_rate, reports.allocate_month_total,
     reports.allocate_period_total,
