@@ -55,11 +55,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Later steps that reuse ``df`` several times then read stored files instead of recomputing its
     plan, and a lost executor costs only the step that was running. The plan is computed once (a
-    single write job). Without a configured ``spark.checkpoint.dir`` the plan is returned unchanged.
+    single write job).
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
     path = run_folder(spark, "stored")
     df.write.parquet(path)
     return spark.read.parquet(path)
