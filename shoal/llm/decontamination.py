@@ -27,7 +27,8 @@ ITEMS_AT_A_TIME = 10_000
 PASSAGE_WORDS = 40
 LATENT_DIMENSIONS = 96
 POWER_STEPS = 2
-MIN_COSINE = 0.4
+#: Of the cosine that a passage has to a stretch which holds it whole among unrelated words.
+MIN_COSINE_SHARE = 0.5
 #: Shares of a passage's words found in order: enough alone, and enough if the answer is there too.
 COPIED, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -138,8 +139,13 @@ class LatentIndex:
     passages: list[Passage]
     vocabulary: dict[str, int]
     term_vectors: np.ndarray
+    term_squares: np.ndarray
     passage_vectors: np.ndarray
 
+    def __post_init__(self):
+        lengths = np.array([len(p.words) for p in self.passages])
+        self.least_cosines = (MIN_COSINE_SHARE * np.sqrt(lengths / (2 * PASSAGE_WORDS))).astype(np.float32)
+
     @classmethod
     def build(cls, docs: DataFrame, passages: list[Passage]) -> LatentIndex:
         vocabulary = {w: i for i, w in enumerate(sorted({w for p in passages for w in p.words}))}
@@ -153,8 +159,10 @@ class LatentIndex:
         basis = latent_basis(docs.sparkSession, rows, len(vocabulary), LATENT_DIMENSIONS)
         own = np.stack([weights @ basis[terms] for terms, weights in rows])
         own /= np.linalg.norm(own, axis=1, keepdims=True).clip(1e-12)
-        vectors = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])])  # last: words of no passage
-        return cls(passages, vocabulary, vectors.astype(np.float32), own.astype(np.float32))
+        # Last: words of no passage. They point nowhere, but make a stretch longer like a typical word.
+        vectors = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])])
+        squares = np.append(idf, np.median(idf)) ** 2
+        return cls(passages, vocabulary, vectors.astype(np.float32), squares.astype(np.float32), own.astype(np.float32))
 
     def search(self, text: str | None) -> dict[int, tuple[float, float]]:
         """``{item: (cosine, overlap)}`` of the items found anywhere in ``text``."""
@@ -165,15 +173,16 @@ class LatentIndex:
         terms = np.array([get(w, unknown) for w in words])
         for at in range(0, len(words), _CHUNK_BLOCKS * PASSAGE_WORDS):
             part = terms[at:at + (_CHUNK_BLOCKS + 1) * PASSAGE_WORDS]
-            blocks = np.add.reduceat(self.term_vectors[part], np.arange(0, len(part), PASSAGE_WORDS), axis=0)
+            starts = np.arange(0, len(part), PASSAGE_WORDS)
+            blocks, squares = np.add.reduceat(self.term_vectors[part], starts, axis=0), np.add.reduceat(self.term_squares[part], starts)
             blocks[:-1] += blocks[1:].copy()  # stretches of two blocks hold every passage whole
-            cosines = blocks @ self.passage_vectors.T
-            near = cosines >= MIN_COSINE * np.linalg.norm(blocks, axis=1, keepdims=True).clip(1e-6)
-            for block, number in zip(*np.nonzero(near)):
+            squares[:-1] += squares[1:].copy()
+            cosines = blocks @ self.passage_vectors.T / np.sqrt(squares)[:, None]
+            for block, number in zip(*np.nonzero(cosines >= self.least_cosines)):
                 passage, start = self.passages[number], at + block * PASSAGE_WORDS
                 overlap = passage.overlap(words[start:start + 2 * PASSAGE_WORDS])
                 if overlap > found.get(passage.item, (0, 0))[1]:
-                    found[passage.item] = float(cosines[block, number] / np.linalg.norm(blocks[block])), overlap
+                    found[passage.item] = float(cosines[block, number]), overlap
         return found
 
 
