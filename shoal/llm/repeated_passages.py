@@ -56,8 +56,10 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def choose_samples(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the samples of several joined texts, whose ``starts`` end with the total length.
+def choose_samples(text: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The samples of several joined texts, whose ``starts`` end with the total length.
+
+    Returns the hash of each sample, and the first and last start of the strings that hold it.
 
     In every string of ``length`` bytes within one text, the sample of half that length with the
     least hash is chosen, the first of equals.
@@ -65,16 +67,18 @@ def choose_samples(text: bytes, starts: np.ndarray, length: int) -> tuple[np.nda
     half = length // 2
     whole = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(starts[:-1], starts[1:])] or [np.zeros(0, np.int64)]).astype(np.int64)
     if not len(whole):
-        return whole, whole.astype(np.uint64)
+        return whole.astype(np.uint64), whole, whole
     hashes = _sample_hashes(np.frombuffer(text, dtype=np.uint8), half)
     mask = (np.uint64(1) << _POSITION_BITS) - np.uint64(1)
     packed = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64)
-    chosen = np.unique((_window_minimum(packed, length - half + 1)[whole] & mask).astype(np.int64))
-    return chosen, hashes[chosen]
+    chosen = (_window_minimum(packed, length - half + 1)[whole] & mask).astype(np.int64)
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    last = np.append(first[1:], len(chosen)) - 1
+    return hashes[chosen[first]], whole[first], whole[last]
 
 
-def _chunks(batch: pd.DataFrame, length: int, chunk_bytes: int) -> Iterator[tuple[list[tuple[bytes, int, bytes]], bytes]]:
-    """Texts joined to chunks: (key, offset in its text, whole text) of each part, and the joined bytes.
+def _chunks(batch: pd.DataFrame, length: int, chunk_bytes: int) -> Iterator[tuple[list[tuple[bytes, int, int]], bytes]]:
+    """Texts joined to chunks: (key, offset in its text, length) of each part, and the joined bytes.
 
     Long texts are cut into parts that overlap, so that every string of ``length`` is in one part.
     """
@@ -85,28 +89,28 @@ def _chunks(batch: pd.DataFrame, length: int, chunk_bytes: int) -> Iterator[tupl
             if size + len(part) > chunk_bytes * 3 // 2 and parts:
                 yield [p[:3] for p in parts], b"".join(p[3] for p in parts)
                 parts, size = [], 0
-            parts.append((key, at, text, part))
+            parts.append((key, at, len(part), part))
             size += len(part)
     if parts:
         yield [p[:3] for p in parts], b"".join(p[3] for p in parts)
 
 
 def _samples(texts: DataFrame, length: int) -> DataFrame:
-    """``key, at, sample, around``: where each sample is, its hash, and a hash of the text around it."""
-    back, chunk_bytes = length - length // 2, _CHUNK_BYTES
+    """``key, start, stop, sample, around``: each sample's hash, the text that its strings cover, and a hash of that."""
+    chunk_bytes = _CHUNK_BYTES
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for parts, joined in _chunks(batch, length, chunk_bytes):
-                ends = np.cumsum([0, *(min(len(text) - at, chunk_bytes + length - 1) for _, at, text in parts)])
-                chosen, hashes = choose_samples(joined, ends, length)
-                owner = np.searchsorted(ends, chosen, side="right") - 1
-                at = chosen - ends[owner] + np.array([p[1] for p in parts], dtype=np.int64)[owner]
-                around = [xxhash.xxh3_64_intdigest(parts[o][2][max(0, a - back):a + length]) for o, a in zip(owner.tolist(), at.tolist())]
-                yield pd.DataFrame({"key": [parts[o][0] for o in owner], "at": at, "sample": hashes.view(np.int64),
-                                    "around": np.array(around, dtype=np.uint64).view(np.int64)})
+                ends = np.cumsum([0, *(size for _, _, size in parts)])
+                hashes, first, last = choose_samples(joined, ends, length)
+                owner = np.searchsorted(ends, first, side="right") - 1
+                moved = np.array([p[1] for p in parts], dtype=np.int64)[owner] - ends[owner]
+                around = [xxhash.xxh3_64_intdigest(joined[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
+                yield pd.DataFrame({"key": [parts[o][0] for o in owner], "start": first + moved, "stop": last + moved + length,
+                                    "sample": hashes.view(np.int64), "around": np.array(around, dtype=np.uint64).view(np.int64)})
 
-    return texts.mapInPandas(run, "key binary, at long, sample long, around long")
+    return texts.mapInPandas(run, "key binary, start long, stop long, sample long, around long")
 
 
 def repeated_starts(contexts: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,25 +200,23 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has ``key`` (a digest of the text) and ``text`` as bytes, at least ``length`` long.
     """
-    back = length - length // 2
     by_sample, by_around = Window.partitionBy("sample"), Window.partitionBy("sample", "around")
-    ordered = by_sample.orderBy("around", "key", "at")
+    ordered = by_sample.orderBy("around", "key", "start")
     samples = _samples(texts, length)
-    again = F.lag(F.struct("around", "key", "at")).over(ordered) == F.struct("around", "key", "at")
+    again = F.lag(F.struct("around", "key", "start")).over(ordered) == F.struct("around", "key", "start")
     found = (samples.withColumn("again", F.coalesce(again, F.lit(False))).where("NOT again")  # equal texts count once here
              .withColumn("equal", F.count("*").over(by_around))
-             .withColumn("first", F.row_number().over(by_around.orderBy("key", "at")) == 1)
+             .withColumn("first", F.row_number().over(by_around.orderBy("key", "start")) == 1)
              .withColumn("total", F.count("*").over(by_sample)).where("total > 1")
              .withColumn("least", F.min("equal").over(by_sample))
              .withColumn("fetch", (F.col("least") == 1) & F.col("first"))
              .withColumn("fetched", F.sum(F.col("fetch").cast("int")).over(by_sample)))
-    found = cut_lineage(found.select("key", "at", "sample", (F.col("equal") > 1).alias("copied"), "fetch", (F.col("fetched") > MAX_COMPARED).alias("crowded")))
-    certain = found.where("copied").select("key", F.greatest(F.col("at") - back, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
-    wanted = found.where("fetch").groupBy("key").agg(F.collect_list(F.struct("at", "sample", "copied", "crowded")).alias("wanted"))
+    found = cut_lineage(found.select("key", "start", "stop", "sample", (F.col("equal") > 1).alias("copied"), "fetch", (F.col("fetched") > MAX_COMPARED).alias("crowded")))
+    certain = found.where("copied").select("key", "start", "stop")
+    wanted = found.where("fetch").groupBy("key").agg(F.collect_list(F.struct("start", "stop", "sample", "copied", "crowded")).alias("wanted"))
     around = F.transform("wanted", lambda w: F.struct(
-        w["sample"].alias("sample"), w["copied"].alias("copied"), w["crowded"].alias("crowded"), F.greatest(w["at"] - back, F.lit(0)).alias("start"),
-        F.substring("text", (F.greatest(w["at"] - back, F.lit(0)) + 1).cast("int"),
-                    (w["at"] + length - F.greatest(w["at"] - back, F.lit(0))).cast("int")).alias("context")))
+        w["sample"].alias("sample"), w["copied"].alias("copied"), w["crowded"].alias("crowded"), w["start"].alias("start"),
+        F.substring("text", (w["start"] + 1).cast("int"), (w["stop"] - w["start"]).cast("int")).alias("context")))
     contexts = cut_lineage(texts.join(wanted, "key").select("key", F.inline(around)))
     columns = ["key", "sample", "start", "copied", "context"]
     return (certain.union(_compare(contexts.where("NOT crowded").select(*columns), length))
