@@ -10,6 +10,7 @@ kept, however long the text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shoal.tables import read_table
 
 SPACE = "▁"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 _CACHED_LENGTH = 40
 
 
@@ -171,12 +172,18 @@ class Codec:
         return b"".join([pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
+@functools.lru_cache(maxsize=1)
+def _shared_codec(model: bytes) -> Codec:
+    """One codec per process, so that later tasks know the words of earlier ones."""
+    return Codec(model)
+
+
 def _map_documents(docs: DataFrame, model_file: str, schema: str, run) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = _shared_codec(model)
         for batch in rows:
             for at in range(0, batch.num_rows, 500):
                 yield run(codec, batch.slice(at, 500))

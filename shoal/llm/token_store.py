@@ -8,6 +8,7 @@ their own, and only those listed in the manifest count, so a repeated task does
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import re
@@ -29,7 +30,7 @@ from shoal.tables import read_table
 END_ID = 1
 #: Stands for a NULL key.
 NULL_KEY = -(2**63)
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 _MANIFEST = "shard string, first_key long, last_key long, n_documents long, n_tokens long, bytes_per_id int"
 #: White space that separates words for every tokenizer handled here.
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
@@ -58,6 +59,12 @@ class WordTokenizer:
         return [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
 
 
+@functools.lru_cache(maxsize=1)
+def _shared_tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer per process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(model)
+
+
 def _create(folder: str, name: str):
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
@@ -103,7 +110,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, id_column: st
     end = np.array([end_id], dtype=id_type).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, keys, lengths, out, tokenizer = uuid.uuid4().hex, [], [], None, WordTokenizer(model)
+        shard, keys, lengths, out, tokenizer = uuid.uuid4().hex, [], [], None, _shared_tokenizer(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

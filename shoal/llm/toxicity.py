@@ -9,6 +9,7 @@ calibrated on labelled texts.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 import zlib
@@ -63,7 +64,7 @@ class ToxicityModel:
         self._gains: dict[str, float] = {}
 
     def __reduce__(self):
-        return ToxicityModel, (self.toxic_text, self.ordinary_text, self.threshold, self.scores)
+        return _shared_model, (self.toxic_text, self.ordinary_text, self.threshold, self.scores)
 
     def gain(self, word: str) -> float:
         """What the toxic dictionary saves on a window, as a share of the most that can be saved."""
@@ -84,6 +85,12 @@ class ToxicityModel:
         return self.scores[self.hits(text)]
 
 
+@functools.lru_cache(maxsize=2)
+def _shared_model(*fields) -> ToxicityModel:
+    """One model per process, so that later tasks know the words of earlier ones."""
+    return ToxicityModel(*fields)
+
+
 def _without_near_copies(texts: Iterable[tuple[str, int]]) -> Iterator[tuple[list[str], int]]:
     """Texts as words, without those that share a least shingle hash with an earlier one.
 
