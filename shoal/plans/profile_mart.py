@@ -105,27 +105,20 @@ DEFAULT_RULES: dict[str, tuple[tuple[Rule, ...], tuple[Rule, ...]]] = {
 }
 
 
-# Deepest label indentation (leading whitespace characters) that ``parent`` looks through.
-MAX_INDENT = 24
-
-
 def with_parent(lines: DataFrame) -> DataFrame:
     """Add ``parent``: the trimmed label of the nearest earlier line (same geography and profile)
     that is indented less, i.e. the line this one is listed under; NULL for top-level lines.
 
-    One window pass: for every indentation depth the latest earlier line at that depth is carried
-    forward, and the parent is the latest of those at a smaller depth.
+    A profile is a printed page of a few hundred lines, so each line looks through all earlier ones.
     """
     raw = F.col("label")
     indent = F.length(raw) - F.length(F.regexp_replace(raw, r"(?U)^\s+", ""))
-    rows = lines.withColumn("_indent", indent)
     earlier = (Window.partitionBy("geo_name", "profile").orderBy("line_no")
                .rowsBetween(Window.unboundedPreceding, -1))
-    line = F.struct(F.col("line_no").alias("n"), edge_trim(raw).alias("label"))
-    candidates = [F.when(F.col("_indent") > k, F.last(F.when(F.col("_indent") == k, line), ignorenulls=True)
-                         .over(earlier)) for k in range(MAX_INDENT + 1)]
-    parent = F.greatest(*candidates)
-    return rows.withColumn("parent", parent.getField("label")).drop("_indent")
+    rows = lines.withColumn("_indent", indent)
+    rows = rows.withColumn("_earlier", F.collect_list(F.struct("_indent", edge_trim(raw).alias("label"))).over(earlier))
+    above = F.filter("_earlier", lambda line: line["_indent"] < F.col("_indent"))
+    return rows.withColumn("parent", F.try_element_at(above, F.lit(-1))["label"]).drop("_indent", "_earlier")
 
 
 def clean_profile(lines: DataFrame, profile: str) -> DataFrame:
@@ -147,14 +140,14 @@ def clean_profile(lines: DataFrame, profile: str) -> DataFrame:
 
 
 def classify_profile(lines: DataFrame, profile: str, classify: Sequence[Rule], prune: Sequence[Rule]) -> DataFrame:
-    """One profile table: clean, classify, clear repeated percents, collapse copies, prune."""
+    """One profile table: clean, classify, clear repeated percents, prune, collapse copies."""
     rows = apply_rules(clean_profile(lines, profile), classify)
     rows = rows.withColumn("percent", F.when(F.col("percent") == F.col("estimate"), F.lit(None).cast("decimal(38,9)"))
                            .otherwise(F.col("percent")))
-    rows = apply_rules(rows.distinct(), prune)
+    rows = apply_rules(rows, prune)
     if profile != "demographics":
         rows = rows.withColumn("subcategory2", F.lit(None).cast("string"))
-    return rows.select(*MART_COLUMNS)
+    return rows.select(*MART_COLUMNS).distinct()  # equal lines under different parents are copies too
 
 
 def profile_tables(census: DataFrame, geo_name: str = "United States",

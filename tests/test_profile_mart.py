@@ -62,6 +62,24 @@ def test_parent_from_indentation(spark):
     assert got == [None, "Total population", "Total population", "18 years and over", "Total population", None]
 
 
+def test_parent_of_deeply_indented_lines(spark):
+    census = spark.createDataFrame(
+        [("US", "d", 1, "Top"), ("US", "d", 2, " " * 26 + "Deep"), ("US", "d", 3, " " * 30 + "Deeper")],
+        "geo_name string, profile string, line_no int, label string")
+    got = [r["parent"] for r in profile_mart.with_parent(census).orderBy("line_no").collect()]
+    assert got == [None, "Top", "Deep"]
+
+
+def test_equal_lines_under_different_parents_collapse(spark):
+    # Made-up lines: the same label and measures under two headings.
+    rows = [("US", "social", n, label, estimate, None, None, None)
+            for n, label, estimate in [(1, "A", "1"), (2, "  Same", "5"), (3, "B", "2"), (4, "  Same", "5")]]
+    lines = spark.createDataFrame(rows, "geo_name string, profile string, line_no int, label string, estimate string, "
+                                        "margin_of_error string, percent string, percent_margin_of_error string")
+    got = sorted(r["label"] for r in profile_mart.classify_profile(lines, "social", (), ()).collect())
+    assert got == ["A", "B", "Same"]
+
+
 def test_default_rules_give_unique_keys(spark, sf001):
     out = profile_mart.build_profile_mart(spark, sf001)
     for profile in profile_mart.PROFILES:
