@@ -66,8 +66,10 @@ def parse_report_time(col: Column) -> Column:
     # 'yy' reads 00-99 as 2000-2099; years 69-99 belong to the previous century.
     two_digit = F.when(F.year(two_digit) >= 2069, two_digit - F.make_ym_interval(F.lit(100), F.lit(0))) \
         .otherwise(two_digit)
+    # The short pattern also reads +HHMM, which is not an accepted offset.
+    hours_only = F.length(F.substring_index(col, "+", -1)) == 2
     return (
-        F.when(dash_blank & _has(col, "+"), F.coalesce(_wall(col, _OFFSET_SHORT), _wall(col, _OFFSET_LONG)))
+        F.when(dash_blank & _has(col, "+"), F.when(hours_only, _wall(col, _OFFSET_SHORT)).otherwise(_wall(col, _OFFSET_LONG)))
         .when(dash_blank, _wall(col, _DASH))
         .when(slash & (_year_digits(col) == 2), two_digit)
         .when(slash & (_year_digits(col) == 4), _wall(col, _SLASH_4))

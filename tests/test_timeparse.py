@@ -10,6 +10,7 @@ def test_accepted_and_rejected_shapes(spark):
         ("2020-04-01 21:58:49", dt.datetime(2020, 4, 1, 21, 58, 49), "dash"),
         ("2020-06-01 02:32:50+02", dt.datetime(2020, 6, 1, 0, 32, 50), "dash_offset"),
         ("2020-06-01 02:32:50+02:30", dt.datetime(2020, 6, 1, 0, 2, 50), "dash_offset"),
+        ("2020-06-01 02:32:50+0530", None, "dash_offset"),
         ("2020-06-01 02:32:50+00", dt.datetime(2020, 6, 1, 2, 32, 50), "dash_offset"),
         ("3/8/20 5:31", dt.datetime(2020, 3, 8, 5, 31), "slash_2"),
         ("12/31/69 23:59", dt.datetime(1969, 12, 31, 23, 59), "slash_2"),
