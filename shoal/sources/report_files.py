@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.text import identifier_safe
 from shoal.sources.csv_files import READ_TEXT_OPTIONS, raw_lines
 from shoal.sources.periods import PERIODS, period_of
 
@@ -33,13 +34,9 @@ REPORT_TYPES: dict[str, str] = {
     "case_fatality_ratio": "double",
 }
 
-MAX_HEADER_VERSIONS = 64
-# Largest file count whose header rows (one per file) are joined back by broadcast.
-BROADCAST_FILES = 50_000
-
 
 def _header_names(header: str) -> list[str]:
-    return [h.strip().strip('"').lower().replace("/", "_").replace(" ", "_") for h in header.split(",")]
+    return [identifier_safe(h.strip().strip('"').lower()) for h in header.split(",")]
 
 
 def load_report_files(spark: SparkSession, path: str,
@@ -51,15 +48,11 @@ def load_report_files(spark: SparkSession, path: str,
     firsts = (lines.where(F.col("block_start") == 0).groupBy("file_path")
               .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_header_pos")))
     versions = firsts.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
-    headers = [r["header"] for r in versions.select("header").limit(MAX_HEADER_VERSIONS + 1).collect()]
-    if len(headers) > MAX_HEADER_VERSIONS:
-        raise ValueError(f"more than {MAX_HEADER_VERSIONS} header versions under {path}")
+    headers = [r["header"] for r in versions.select("header").collect()]
     names_per = {h: _header_names(h) for h in headers}
     width = max((len(n) for n in names_per.values()), default=1)
     wide = ", ".join(f"c{i} string" for i in range(width))
-    # One header row per file: broadcast it when the file listing proves it small.
-    small = len(spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()) <= BROADCAST_FILES
-    data = (lines.join(F.broadcast(firsts) if small else firsts, "file_path")
+    data = (lines.join(firsts, "file_path")
             .where(~((F.col("block_start") == 0) & (F.col("_pos") == F.col("_header_pos")))))
     fields = F.from_csv(F.col("line"), wide, {**READ_TEXT_OPTIONS, "mode": "PERMISSIVE"})
     parsed = data.select("file_path", "header", fields.alias("f"))
