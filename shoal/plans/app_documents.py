@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoal.session import cut_lineage
 from shoal.sources.sinks import text_dump
 from shoal.tables import read_table
 
@@ -67,10 +68,6 @@ def app_documents(apps: DataFrame, plans: DataFrame, features: DataFrame, benefi
     )
 
 
-# Largest number of (repeated content, partition) pairs joined back by broadcast (about 100 bytes each).
-BROADCAST_COPY_BLOCKS = 200_000
-
-
 def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     """Add an id per row that is unique, and depends only on the rows: ``<digest>-<ordinal>``.
 
@@ -81,20 +78,15 @@ def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     Copies are numbered without gathering them in one task: rows are sorted by digest inside each
     partition (no shuffle), so the copies in a partition are consecutive; per (digest, partition)
     the first position and count are aggregated, and a prefix sum over the partitions of one digest
-    (at most one row per partition) gives each partition's starting ordinal. Only digests that occur
-    more than once are looked up; those tables are broadcast only when their counted size allows.
+    (at most one row per partition) gives each partition's starting ordinal. The positions are stored
+    once and read back, so a repeated task cannot shift them.
     """
-    spark = df.sparkSession
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-    ordered = (df.withColumn("_h", content).sortWithinPartitions("_h")
-               .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
-    repeated = ordered.groupBy("_h").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("_h")
-    small = repeated.count() <= BROADCAST_COPY_BLOCKS
-    copies = ordered.join(F.broadcast(repeated) if small else repeated, "_h", "left_semi")
-    blocks = copies.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    ordered = cut_lineage(df.withColumn("_h", content).sortWithinPartitions("_h")
+                          .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
+    blocks = ordered.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_h").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    offsets = F.broadcast(offsets) if offsets.count() <= BROADCAST_COPY_BLOCKS else offsets
     numbered = ordered.join(offsets, ["_h", "_pid"], "left")
     ordinal = F.coalesce(F.col("_offset") + F.col("_pos") - F.col("_first"), F.lit(0))
     row_id = F.concat(F.substring("_h", 1, 24), F.lit("-"), ordinal.cast("string"))
