@@ -1,2 +1,2 @@
 """DataFrame-in, DataFrame-out building blocks: quality checks, table changes, entity resolution,
-ordered rules, graph patterns and the Arrow-batch extension points."""
+ordered rules and graph patterns."""

@@ -33,13 +33,14 @@ def test_left_join_with_plan_filter_drops_padded_rows(spark, sf001):
     assert out.where(F.col("plan_id").isNull() | ~(F.col("price") > 10)).count() == 0
 
 
-def test_not_in_with_null_key_is_empty(spark):
-    apps = spark.createDataFrame([("a", "A"), ("b", "B")], "id string, title string")
-    links = spark.createDataFrame([("a",), (None,)], "app_id string")
-    keys = links.select(F.col("app_id").alias("id"))
-    anti = apps.join(keys.where(F.col("id").isNotNull()), "id", "left_anti")
-    guarded = anti.where(keys.agg(F.count_if(F.col("id").isNull()) == 0).scalar())
-    assert anti.count() == 1 and guarded.count() == 0
+def test_not_in_with_null_key_is_empty(spark, sf001, tmp_path):
+    apps = spark.read.parquet(f"{sf001}/apps.parquet").limit(2)
+    apps.write.parquet(str(tmp_path / "apps.parquet"))
+    linked = apps.first()["id"]
+    spark.createDataFrame([(linked, "c"), (None, "c")], "app_id string, category_id string").write.parquet(
+        str(tmp_path / "app_category_links.parquet"))
+    assert app_store.join_anti(spark, str(tmp_path)).count() == 0
+    assert app_store.join_anti(spark, str(tmp_path), null_aware=False).count() == 1
 
 
 def test_delete_keeps_null_test_rows(spark):

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoal.functions.states import US_STATE_NAMES
-from shoal.operators.extension import flat_map_rows, map_groups
 from shoal.operators.resolution import GROUP_KEY, LOCATION_COLUMNS, pick_survivors, with_group_key
 from shoal.plans import case_mart, locations
 from tests.conftest import as_bag, spark_rows
@@ -17,6 +16,16 @@ SCHEMA = ("id bigint, fips bigint, admin2 string, city string, state string, cou
           "longitude double, combined_key string")
 
 
+def flat_map_rows(df, fn, schema):
+    """Apply ``fn`` to every batch of ``df``."""
+    return df.mapInPandas(lambda batches: (fn(batch) for batch in batches), schema)
+
+
+def map_groups(df, keys, fn, schema):
+    """Apply ``fn`` to all rows of each key."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
 def _rank(row):
     ck, fips, state = row["combined_key"], row["fips"], row["state"]
     if ck is not None and not pd.isna(fips):
