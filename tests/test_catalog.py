@@ -1,7 +1,8 @@
+import tempfile
+
 from pyspark.sql import functions as F
 
 from shoal.plans import app_catalog, report_views, reports
-from shoal.sources.sinks import replace_table
 from tests.conftest import as_bag, duckdb_rows, spark_rows
 
 
@@ -24,15 +25,21 @@ def test_clustered_lookup_equals_plain_join(spark, sf001):
     assert as_bag(spark_rows(got)) == as_bag(spark_rows(plain))
 
 
-def test_views_follow_replaced_tables(spark, sf001):
-    counts = {r["view_name"]: r["row_count"] for r in report_views.publish_report_views(spark, sf001).collect()}
-    assert set(counts) == {"allocate_rate", "allocate_raw_percent", "allocate_regional_rate",
-                           "allocate_month_total", "allocate_period_total"}
-    for name, job in (("allocate_rate", reports.allocate_rate), ("allocate_month_total", reports.allocate_month_total),
-                      ("allocate_regional_rate", reports.allocate_regional_rate)):
-        assert as_bag(spark_rows(spark.table(f"reports.{name}"))) == as_bag(spark_rows(job(spark, sf001)))
-    before = spark.table("reports.allocate_raw_percent").where("value IS NOT NULL").count()
-    assert before > 0
-    cases = spark.table("datamart.cases")
-    replace_table(spark, cases.where(F.col("last_update") < F.lit("2020-12-31").cast("timestamp_ntz")), "datamart.cases")
-    assert spark.table("reports.allocate_raw_percent").where("value IS NOT NULL").count() == 0
+def test_report_views_follow_their_input_tables(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="shoal-views-")
+    for name in report_views.INPUT_TABLES:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    jobs = {name: getattr(reports, name) for name in report_views.REPORT_VIEWS}
+    counts = {r["view_name"]: r["row_count"] for r in report_views.publish_report_views(spark, root).collect()}
+    assert set(counts) == set(jobs) and all(counts.values())
+    before = {}
+    for name, job in jobs.items():
+        before[name] = as_bag(spark_rows(spark.table(f"reports.{name}")))
+        assert before[name] == as_bag(spark_rows(job(spark, root))), name
+    # Every measure doubles in the input; nothing is published again.
+    doubled = spark.read.parquet(f"{sf0001}/daily_reports.parquet").withColumns(
+        {c: F.col(c) * 2 for c in ("confirmed", "deaths", "incident_rate", "incidence_rate")})
+    doubled.write.mode("overwrite").parquet(f"{root}/daily_reports.parquet")
+    for name, job in jobs.items():
+        after = as_bag(spark_rows(spark.table(f"reports.{name}")))
+        assert after != before[name] and after == as_bag(spark_rows(job(spark, root))), name
