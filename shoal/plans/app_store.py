@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.changes import delete_where as delete_rows
 from shoal.operators.changes import update_where as update_rows
-from shoal.sources.sinks import replace_tables
+from shoal.sources.versions import store_run
 from shoal.tables import read_table
 
 APP_TABLES = ["apps", "app_categories", "app_category_links", "key_benefits", "pricing_plans", "plan_features",
@@ -108,10 +108,17 @@ def join_anti(spark: SparkSession, root: str, null_aware: bool = True) -> DataFr
     return out
 
 
-def update_where(spark: SparkSession, root: str) -> DataFrame:
-    """Pricing plans with every priced plan's price halved (exact division)."""
+def store_change(spark: SparkSession, name: str, change: tuple[DataFrame, DataFrame], store: str | None = None) -> DataFrame:
+    """Store a changed table as ``name`` together with its count of affected rows (``<name>_changed``)
+    and return the table. ``change`` is what the functions of ``shoal.operators.changes`` return."""
+    table, counts = change
+    return store_run(spark, f"change-{name}", {name: table, f"{name}_changed": counts}, store)[name]
+
+
+def update_where(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Pricing plans with every priced plan's price halved (exact division), stored as ``pricing_plans``."""
     (plans,) = load(spark, root, "pricing_plans")
-    return halve_prices(plans)[0]
+    return store_change(spark, "pricing_plans", halve_prices(plans), store)
 
 
 def halve_prices(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,10 +126,10 @@ def halve_prices(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
     return update_rows(plans, F.col("price") > 0, {"price": F.col("price") / F.lit(2.0)})
 
 
-def delete_where(spark: SparkSession, root: str) -> DataFrame:
-    """Reviews without those rated 1 or lower (a NULL rating keeps the row)."""
+def delete_where(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Reviews without those rated 1 or lower (a NULL rating keeps the row), stored as ``app_reviews``."""
     (reviews,) = load(spark, root, "app_reviews")
-    return delete_low_reviews(reviews)[0]
+    return store_change(spark, "app_reviews", delete_low_reviews(reviews), store)
 
 
 def delete_low_reviews(reviews: DataFrame, max_rating: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -186,16 +193,15 @@ def insert_related(tables: Mapping[str, DataFrame], new_rows: Mapping[str, DataF
 
 
 def store_related(spark: SparkSession, tables: Mapping[str, DataFrame], problems: DataFrame,
-                  namespace: str) -> None:
-    """Store the five tables of ``insert_related`` in ``namespace`` if ``problems`` is 0.
+                  store: str | None = None) -> dict[str, DataFrame]:
+    """Store the five tables of ``insert_related`` as one change if ``problems`` is 0, and return them.
 
-    All five are written before any is swapped in (``replace_tables``); nothing is written when a
-    problem was found.
+    Readers of ``store`` see all five new tables or none; nothing is written when a problem was found.
     """
     count = problems.first()["problems"]
     if count:
         raise ValueError(f"{count} problems in the new rows; nothing was stored")
-    replace_tables(spark, {f"{namespace}.{name}": df for name, df in tables.items()})
+    return store_run(spark, "insert-related", tables, store)
 
 
 # Reference SQL (DuckDB).

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoal.operators.graph import detach_delete, graph_nodes, has_neighbours, hop, prop_number, prop_text, with_label
 from shoal.sources.catalog import ensure_namespace
 from shoal.sources.sinks import replace_tables
+from shoal.sources.versions import store_run
 from shoal.tables import read_table
 
 LISTING_COLUMNS = ["name", "property_type", "price", "availability_365", "listing_id"]
@@ -57,10 +58,16 @@ def build_graph(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFram
     return labelled, dangling
 
 
-def build_rental_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Every edge joining two existing nodes, with the label sets of both ends."""
+def build_rental_graph(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every edge joining two existing nodes, with the label sets of both ends.
+
+    Stored as one change: ``nodes``, ``edges`` (the table returned), ``dangling_edges`` and ``node_count``.
+    """
     nodes, edges = load_graph(spark, root)
-    return build_graph(nodes, edges)[0]
+    labelled, dangling = build_graph(nodes, edges)
+    return store_run(spark, "rental-graph", {
+        "nodes": nodes, "edges": labelled, "dangling_edges": dangling,
+        "node_count": nodes.agg(F.count(F.lit(1)).alias("nodes"))}, store)["edges"]
 
 
 def graph_label_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -73,11 +80,13 @@ def graph_label_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def graph_scan(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Up to ``n`` edges with the properties of both end nodes."""
-    raw_nodes = read_table(spark, root, "rental_nodes")
-    _, edges = load_graph(spark, root)
-    s = raw_nodes.select(F.col("node_id").alias("src"), F.col("props").alias("src_props"))
-    t = raw_nodes.select(F.col("node_id").alias("dst"), F.col("props").alias("dst_props"))
-    return edges.join(s, "src").join(t, "dst").select("edge_id", "rel_type", "src_props", "dst_props").limit(n)
+    nodes, edges = read_table(spark, root, "rental_nodes"), read_table(spark, root, "rental_edges")
+    ids = nodes.select("node_id")
+    joined = edges.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi").limit(n)
+    s = nodes.select(F.col("node_id").alias("src"), F.col("props").alias("src_props"))
+    t = nodes.select(F.col("node_id").alias("dst"), F.col("props").alias("dst_props"))
+    return joined.join(s, "src").join(t, "dst").select("edge_id", "rel_type", "src_props", "dst_props")
 
 
 def graph_node_filter(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -159,11 +168,12 @@ def graph_degree_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def graph_detach_delete(spark: SparkSession, root: str, match: Column | None = None) -> DataFrame:
+def graph_detach_delete(spark: SparkSession, root: str, match: Column | None = None, store: str | None = None) -> DataFrame:
     """Edges left after removing the nodes matching ``match`` (all nodes by default) and every edge
-    touching them."""
+    touching them. The remaining ``nodes`` and ``edges`` are stored as one change."""
     nodes, edges = load_graph(spark, root)
-    return detach_delete(nodes, edges, F.lit(True) if match is None else match)[1]
+    kept_nodes, kept_edges = detach_delete(nodes, edges, F.lit(True) if match is None else match)
+    return store_run(spark, "detach-delete", {"nodes": kept_nodes, "edges": kept_edges}, store)["edges"]
 
 
 def store_graph(spark: SparkSession, root: str, namespace: str) -> DataFrame:

@@ -33,8 +33,9 @@ from shoal.operators.resolution import (
     with_group_key,
 )
 from shoal.plans.case_mart import FACT_COLUMNS, MART_CTES_SQL, case_mart, keep_top_facts
-from shoal.session import cut_lineage
+from shoal.session import cut_lineage, run_folder
 from shoal.sources.sinks import replace_table, text_dump
+from shoal.sources.versions import store_run
 
 # Known misspellings in US location rows: (state as written, corrected state, corrected combined_key).
 STATE_PATCHES: tuple[tuple[str, str, str | None], ...] = (
@@ -85,10 +86,22 @@ def resolve(locations: DataFrame, patches: Sequence[tuple[str, str, str | None]]
     )
 
 
-def resolve_locations(spark: SparkSession, root: str) -> DataFrame:
-    """The resolved location table of the case mart: one row per survivor, states expanded."""
-    locations, _ = case_mart(spark, root)
-    return resolve(locations).resolved
+def resolve_locations(spark: SparkSession, root: str, patches: Sequence[tuple[str, str, str | None]] = (),
+                      store: str | None = None) -> DataFrame:
+    """The resolved location table of the case mart: one row per survivor, states expanded.
+
+    Stored as one change: ``locations`` (the table returned), ``crosswalk``, ``dedup_balance`` and
+    ``key_report``. Survivors and resolved rows are also dumped as JSON lines under a run folder.
+    """
+    locations, _ = case_mart(spark, root, materialize=True)
+    run = resolve(locations, patches)
+    stored = store_run(spark, "resolve-locations", {
+        "locations": run.resolved, "crosswalk": run.crosswalk, "dedup_balance": run.balance,
+        "key_report": run.key_report}, store)
+    dump = run_folder(spark, "resolution-dump")
+    text_dump(run.survivors, f"{dump}/survivors")
+    text_dump(stored["locations"], f"{dump}/standardized")
+    return stored["locations"]
 
 
 def location_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -107,23 +120,26 @@ def repoint(cases: DataFrame, xwalk: DataFrame) -> DataFrame:
     return keep_top_facts(moved).distinct()
 
 
-def repaired_mart(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+def repaired_mart(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """``(resolved locations, repaired cases)`` of the case mart under ``root``.
 
-    With ``materialize`` the mart and the results are stored in the shared checkpoint folder, for
-    callers that read them several times.
+    The case mart is stored first, since resolution and repointing read it several times.
     """
-    locations, cases = case_mart(spark, root, materialize)
+    locations, cases = case_mart(spark, root, materialize=True)
     run = resolve(locations)
-    resolved, repaired = run.resolved, repoint(cases, run.crosswalk)
-    if materialize:
-        return cut_lineage(resolved), cut_lineage(repaired)
-    return resolved, repaired
+    return run.resolved, repoint(cases, run.crosswalk)
 
 
-def repoint_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The case facts after moving removed location ids to the kept ids."""
-    return repaired_mart(spark, root)[1]
+def repoint_facts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The case facts after moving removed location ids to the kept ids.
+
+    Stored as ``cases``, with ``fact_checks``: its keys, and facts whose location is unknown.
+    """
+    resolved, repaired = repaired_mart(spark, root)
+    store = store or run_folder(spark, "repoint-facts")
+    cases = store_run(spark, "repoint-facts", {"cases": repaired}, store)["cases"]
+    store_run(spark, "repoint-facts", {"fact_checks": fact_checks(cases, resolved)}, store)
+    return cases
 
 
 def fact_checks(cases: DataFrame, locations: DataFrame) -> DataFrame:
@@ -144,10 +160,14 @@ def resolve_candidates(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return remaining, crosswalk(keyed, survivors)
 
 
-def resolve_shared_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    """Every location row of the case mart that is not a losing shared-coordinate candidate."""
-    locations, _ = case_mart(spark, root)
-    return resolve_candidates(locations)[0]
+def resolve_shared_coordinates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every location row of the case mart that is not a losing shared-coordinate candidate.
+
+    Stored as ``locations`` with the ``crosswalk`` of removed to kept ids.
+    """
+    locations, _ = case_mart(spark, root, materialize=True)
+    remaining, xwalk = resolve_candidates(locations)
+    return store_run(spark, "shared-coordinates", {"locations": remaining, "crosswalk": xwalk}, store)["locations"]
 
 
 def standardize_codes(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -158,10 +178,18 @@ def standardize_codes(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return upsert_by_key(locations, updates, ["id"]), updates
 
 
-def standardize_state_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The location table after expanding two-letter US codes and upserting the results."""
-    locations, _ = case_mart(spark, root)
-    return standardize_codes(locations)[0]
+def standardize_state_codes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The location table after expanding two-letter US codes and upserting the results.
+
+    Stored as ``locations``, with the rows per state before and after (``states_before``,
+    ``states_after``). The standardized rows are also dumped as JSON lines under a run folder.
+    """
+    locations, _ = case_mart(spark, root, materialize=True)
+    table, updates = standardize_codes(locations)
+    text_dump(updates, run_folder(spark, "state-codes-dump"))
+    return store_run(spark, "state-codes", {
+        "locations": table, "states_before": locations.groupBy("state").count(),
+        "states_after": table.groupBy("state").count()}, store)["locations"]
 
 
 # Reference SQL (DuckDB) for the resolution jobs, continuing the mart's CTEs.
@@ -282,9 +310,9 @@ def resolution_balance(spark: SparkSession, root: str) -> DataFrame:
 def mart_key_checks(spark: SparkSession, root: str) -> DataFrame:
     """Key checks of the case mart and the repaired mart: ``table, distinct_keys, row_count,
     orphans`` (facts whose location id is not a location)."""
-    locations, cases = case_mart(spark, root)
+    locations, cases = case_mart(spark, root, materialize=True)
     run = resolve(locations)
-    repaired = repoint(cases, run.crosswalk)
+    repaired = cut_lineage(repoint(cases, run.crosswalk))
 
     def row(name: str, facts: DataFrame, locs: DataFrame) -> DataFrame:
         return fact_checks(facts, locs).select(F.lit(name).alias("table"), "*")

@@ -11,6 +11,7 @@ indentation), which tells repeated labels such as "Male" under different groups
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from shoal.functions.text import edge_trim, number_text_to_decimal
 from shoal.operators.quality import orphan_count, primary_key_report
 from shoal.operators.rules import Rule, apply_rules
+from shoal.session import run_folder
+from shoal.sources.versions import store_run
 from shoal.tables import read_table
 
 PROFILES = ("demographics", "housing", "economics", "social")
@@ -158,18 +161,22 @@ def profile_tables(census: DataFrame, geo_name: str = "United States",
     return {p: classify_profile(lines, p, *rules.get(p, ((), ()))) for p in PROFILES}
 
 
-def build_profile_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The four United States profile tables stacked, with their ``profile`` name."""
-    tables = profile_tables(read_table(spark, root, "census_profiles"))
-    out = tables[PROFILES[0]]
-    for p in PROFILES[1:]:
-        out = out.unionByName(tables[p])
-    return out
-
-
 def profile_checks(table: DataFrame, locations: DataFrame) -> DataFrame:
     """One row: distinct (category, subcategories, label) tuples, rows, and rows whose country is
     not a location country."""
     pk = primary_key_report(table, ["category", "subcategory1", "subcategory2", "label"])
     fk = orphan_count(table, "country", locations, "country")
     return pk.select("distinct_keys", "row_count", fk.select("violations").scalar().alias("country_orphans"))
+
+
+def build_profile_mart(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The four United States profile tables stacked, with their ``profile`` name.
+
+    Each is stored under its name, and ``profile_checks`` holds the key and country checks of all.
+    """
+    store = store or run_folder(spark, "profile-mart")
+    tables = store_run(spark, "profile-mart", profile_tables(read_table(spark, root, "census_profiles")), store)
+    countries = read_table(spark, root, "daily_reports").select(F.col("country_region").alias("country")).distinct()
+    checks = [profile_checks(tables[p], countries).select(F.lit(p).alias("profile"), "*") for p in PROFILES]
+    store_run(spark, "profile-mart", {"profile_checks": reduce(DataFrame.unionByName, checks)}, store)
+    return reduce(DataFrame.unionByName, [tables[p] for p in PROFILES])

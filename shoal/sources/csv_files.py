@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoal.functions.text import identifier_safe
+from shoal.session import cut_lineage
 
 READ_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -25,11 +26,19 @@ READ_TEXT_OPTIONS = {
 }
 
 
-def load_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files under ``path`` by column position under ``schema``, skipping each header line
-    whatever names it holds."""
-    return (spark.read.options(**READ_TEXT_OPTIONS).option("header", "true").option("enforceSchema", "true")
-            .option("mode", "PERMISSIVE").option("recursiveFileLookup", "true").schema(schema).csv(path))
+def load_declared(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files under ``path`` by column position under ``schema``: ``(rows, quarantine)``.
+
+    Each header line is skipped, whatever names it holds. Lines with an unreadable value or another
+    number of fields go to ``quarantine`` as ``file_path, line``.
+    """
+    with_line = StructType([*schema.fields, StructField("_line", StringType())])
+    read = (spark.read.options(**READ_TEXT_OPTIONS).option("header", "true").option("enforceSchema", "true")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+            .option("recursiveFileLookup", "true").schema(with_line).csv(path))
+    stored = cut_lineage(read.withColumn("_file", F.col("_metadata.file_path")))
+    quarantine = stored.where("_line IS NOT NULL").select(F.col("_file").alias("file_path"), F.col("_line").alias("line"))
+    return stored.where("_line IS NULL").select(*schema.fieldNames()), quarantine
 
 
 def load_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -42,13 +51,17 @@ def load_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` with ``file_path``, the split's ``block_start`` and the
-    line's position ``_pos`` (consecutive within a split)."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+    line's position ``_pos`` (consecutive within a split).
+
+    The lines are stored first: splits depend on the cores at hand, so positions of two separate
+    reads may differ.
+    """
+    return cut_lineage(spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_pos"),
-    )
+    ))
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:

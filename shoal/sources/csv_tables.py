@@ -1,8 +1,8 @@
 """Loading relational exports written as CSV files with a header line.
 
 Every field is read as text and then coerced to the target column type, so a value that does not
-fit its column fails the load instead of silently becoming NULL. Each file's own header names the
-columns; the caller's column list fixes their order and types.
+fit its column fails the load instead of silently becoming NULL. The caller's column list fixes the
+columns' order and types; a file whose header differs from it fails the load.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ CSV_TEXT_OPTIONS = {
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read CSV files under ``path`` with every column as text, by header name."""
+    """Read CSV files under ``path`` with every column as text. Headers must name ``columns`` in this order."""
     ddl = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.options(**CSV_TEXT_OPTIONS).option("enforceSchema", "false").schema(ddl).csv(path))
 
@@ -56,10 +56,18 @@ def foreign_key_report(tables: Mapping[str, DataFrame],
     return constraint_report([(n, tables[c], cc, tables[p], pc) for n, c, cc, p, pc in keys])
 
 
-def load_and_validate(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Load ``<folder>/<table>`` CSVs for every table of ``schemas`` and report foreign keys."""
+def load_and_validate(spark: SparkSession, folder: str, schemas: Mapping[str, StructType],
+                      namespace: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load ``<folder>/<table>`` CSVs for every table of ``schemas`` and report foreign keys.
+
+    With ``namespace`` the report covers its tables as they will be after the append: stored rows and new ones.
+    """
     tables = {name: load_typed_csv(spark, f"{folder}/{name}", schema) for name, schema in schemas.items()}
-    return tables, foreign_key_report(tables)
+    after = dict(tables)
+    for name in tables if namespace else ():
+        if spark.catalog.tableExists(f"{namespace}.{name}"):
+            after[name] = spark.table(f"{namespace}.{name}").unionByName(tables[name])
+    return tables, foreign_key_report(after)
 
 
 def append_tables(spark: SparkSession, tables: Mapping[str, DataFrame], report: DataFrame, namespace: str,

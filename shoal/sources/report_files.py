@@ -40,10 +40,11 @@ def _header_names(header: str) -> list[str]:
 
 
 def load_report_files(spark: SparkSession, path: str,
-                      types: Mapping[str, str] = REPORT_TYPES) -> tuple[DataFrame, DataFrame]:
-    """``(rows, versions)``: all data lines of the report files under ``path`` as typed columns
-    (every column of any header version, NULL where a file lacks it) with ``source_file``; and one
-    row per header version with its file count."""
+                      types: Mapping[str, str] = REPORT_TYPES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(rows, versions, quarantine)``: all data lines of the report files under ``path`` as typed
+    columns (every column of any header version, NULL where a file lacks it) with ``source_file``; one
+    row per header version with its file count; and as ``source_file, line`` the lines that hold
+    values beyond their header's columns, which are not among the rows."""
     lines = raw_lines(spark, path)
     firsts = (lines.where(F.col("block_start") == 0).groupBy("file_path")
               .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_header_pos")))
@@ -51,11 +52,16 @@ def load_report_files(spark: SparkSession, path: str,
     headers = [r["header"] for r in versions.select("header").collect()]
     names_per = {h: _header_names(h) for h in headers}
     width = max((len(n) for n in names_per.values()), default=1)
-    wide = ", ".join(f"c{i} string" for i in range(width))
+    wide = ", ".join(f"c{i} string" for i in range(width + 1))
     data = (lines.join(firsts, "file_path")
             .where(~((F.col("block_start") == 0) & (F.col("_pos") == F.col("_header_pos")))))
     fields = F.from_csv(F.col("line"), wide, {**READ_TEXT_OPTIONS, "mode": "PERMISSIVE"})
-    parsed = data.select("file_path", "header", fields.alias("f"))
+    source_file = F.regexp_extract("file_path", r"([^/]+)$", 1).alias("source_file")
+    own_columns = F.size(F.split("header", ","))
+    beyond = F.coalesce(*[F.when(own_columns <= i, F.col(f"f.c{i}")) for i in range(width + 1)])
+    fields_of = data.select("file_path", "header", "line", fields.alias("f")).withColumn("beyond", beyond)
+    quarantine = fields_of.where("beyond IS NOT NULL").select(source_file, "line")
+    parsed = fields_of.where("beyond IS NULL")
     columns = sorted({c for n in names_per.values() for c in n})
     out = {}
     for col in columns:
@@ -65,9 +71,7 @@ def load_report_files(spark: SparkSession, path: str,
                 pick = F.col(f"f.c{names.index(col)}")
                 expr = F.when(F.col("header") == h, pick) if expr is None else expr.when(F.col("header") == h, pick)
         out[col] = expr.cast(types.get(col, "string"))
-    rows = parsed.select(F.regexp_extract("file_path", r"([^/]+)$", 1).alias("source_file"),
-                         *[e.alias(c) for c, e in out.items()])
-    return rows, versions
+    return parsed.select(source_file, *[e.alias(c) for c, e in out.items()]), versions, quarantine
 
 
 def _fs(spark: SparkSession, path: str):

@@ -16,23 +16,38 @@ def _staging(name: str) -> str:
     return f"{name}__staging"
 
 
+def _old(name: str) -> str:
+    return f"{name}__old"
+
+
 def write_staging(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Write ``df`` completely under the staging name of table ``name``."""
+    if spark.catalog.tableExists(_old(name)):
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {_old(name)}")
+        else:
+            spark.sql(f"ALTER TABLE {_old(name)} RENAME TO {name}")
     spark.sql(f"DROP TABLE IF EXISTS {_staging(name)}")
     df.write.mode("errorifexists").format("parquet").saveAsTable(_staging(name))
 
 
 def swap_in(spark: SparkSession, name: str) -> None:
-    """Replace table ``name`` by its completed staging table."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    target = name if "." in name else name.split(".")[-1]
-    spark.sql(f"ALTER TABLE {_staging(name)} RENAME TO {target}")
+    """Replace table ``name`` by its completed staging table.
+
+    The old table is renamed, and dropped only when the new one is in place. A job that stops in
+    between leaves it as ``<name>__old``; the next ``write_staging`` puts it back.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_old(name)}")
+    spark.sql(f"ALTER TABLE {_staging(name)} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {_old(name)}")
 
 
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Replace several tables: every new table is written completely before any old one is swapped
     out, so a failed write leaves all old tables in place. The swaps themselves are a short series
-    of catalog renames; readers between them can see a mix of old and new tables."""
+    of catalog renames; readers between them can see a mix of old and new tables. Where that
+    matters, use ``shoal.sources.versions.store_tables``."""
     for name, df in tables.items():
         write_staging(spark, df, name)
     for name in tables:

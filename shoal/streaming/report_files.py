@@ -30,15 +30,20 @@ def report_stream(spark: SparkSession, source_dir: str, schema: StructType, max_
 
 
 def ingest_report_files(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                        schema: StructType) -> StreamingQuery:
+                        schema: StructType, rejects_dir: str | None = None) -> StreamingQuery:
     """Load every report file not loaded before into ``target_dir`` and stop when caught up.
 
-    Rows of files dated outside all seasons carry a NULL period and are kept out of the table.
-    Returns the finished query (``awaitTermination`` has been called).
+    Rows of files dated outside all seasons go to ``rejects_dir`` (by default ``<target_dir>-rejects``),
+    through a query with its own checkpoint below ``checkpoint_dir``. Returns the finished query of
+    the table (``awaitTermination`` has been called on both).
     """
-    rows = report_stream(spark, source_dir, schema).where(F.col("period").isNotNull())
-    query = (rows.writeStream.format("parquet").option("path", target_dir)
-             .option("checkpointLocation", checkpoint_dir).partitionBy("period")
+    rows = report_stream(spark, source_dir, schema)
+    rejects = (rows.where(F.col("period").isNull()).drop("period").writeStream.format("parquet")
+               .option("path", rejects_dir or f"{target_dir}-rejects")
+               .option("checkpointLocation", f"{checkpoint_dir}/rejects").trigger(availableNow=True).start())
+    query = (rows.where(F.col("period").isNotNull()).writeStream.format("parquet").option("path", target_dir)
+             .option("checkpointLocation", f"{checkpoint_dir}/table").partitionBy("period")
              .trigger(availableNow=True).start())
+    rejects.awaitTermination()
     query.awaitTermination()
     return query

@@ -154,14 +154,14 @@ def test_insert_related_all_or_nothing(spark):
     out, report, problems = app_store.insert_related(tables, good, cats)
     assert problems.first()["problems"] == 0
     assert {r[0]: (r[1], r[2]) for r in report.collect()}["apps"] == (1, 2)
-    app_store.store_related(spark, out, problems, "default")
-    assert spark.table("default.apps").count() == 2 and spark.table("default.plan_features").count() == 2
+    stored = app_store.store_related(spark, out, problems)
+    assert stored["apps"].count() == 2 and stored["plan_features"].count() == 2
     bad = dict(good, app_category_links=spark.createDataFrame([("a2", "nope")], "app_id string, category_id string"))
     _, report, problems = app_store.insert_related(tables, bad, cats)
     assert problems.first()["problems"] == 1
     assert all(r["rows_after"] == r["rows_before"] for r in report.collect())
     with pytest.raises(ValueError):
-        app_store.store_related(spark, out, problems, "default")
+        app_store.store_related(spark, out, problems)
 
 
 def test_changes_stored_in_place_of_their_inputs(spark):

@@ -40,15 +40,16 @@ def test_profile_mart_tables(spark, data_dir):
         assert r["country_orphans"] is None
 
 
-def test_materialized_mart_equals_plan(spark, sf001):
-    from shoal.plans.locations import repaired_mart
-    from tests.conftest import as_bag, spark_rows
-    plain = repaired_mart(spark, sf001)
-    stored = repaired_mart(spark, sf001, materialize=True)
-    for a, b in zip(plain, stored):
+def test_repaired_mart_reads_a_stored_mart(spark, sf001):
+    from shoal.plans.case_mart import case_mart
+    from shoal.plans.locations import repaired_mart, repoint, resolve
+    from tests.conftest import as_bag, plan_text, spark_rows
+    locations, cases = case_mart(spark, sf001)
+    run = resolve(locations)
+    repaired = repaired_mart(spark, sf001)
+    for a, b in zip((run.resolved, repoint(cases, run.crosswalk)), repaired):
         assert as_bag(spark_rows(a)) == as_bag(spark_rows(b))
-    assert "InMemoryFileIndex" in stored[1]._jdf.queryExecution().optimizedPlan().toString() or \
-        "Relation" in stored[1]._jdf.queryExecution().optimizedPlan().toString()
+        assert "daily_reports" not in plan_text(b)
 
 
 def test_shared_coordinate_resolution_in_place(spark, data_dir):

@@ -32,3 +32,5 @@ def test_arriving_files_load_once(spark):
     assert again.count() == 5
     assert sorted(r[0] for r in again.select("source_file").distinct().collect()) == [
         "01-22-2020.csv", "02-01-2020.csv", "06-15-2020.csv"]
+    rejected = spark.read.parquet(f"{out}-rejects").collect()
+    assert [(r["source_file"], r["confirmed"]) for r in rejected] == [("05-01-2021.csv", 9)]
