@@ -25,10 +25,10 @@ def test_clustered_lookup_equals_plain_join(spark, sf001):
     assert as_bag(spark_rows(got)) == as_bag(spark_rows(plain))
 
 
-def test_report_views_follow_their_input_tables(spark, sf0001):
+def test_report_views_follow_their_input_tables(spark, sf001):
     root = tempfile.mkdtemp(prefix="shoal-views-")
     for name in report_views.INPUT_TABLES:
-        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     jobs = {name: getattr(reports, name) for name in report_views.REPORT_VIEWS}
     counts = {r["view_name"]: r["row_count"] for r in report_views.publish_report_views(spark, root).collect()}
     assert set(counts) == set(jobs) and all(counts.values())
@@ -37,7 +37,7 @@ def test_report_views_follow_their_input_tables(spark, sf0001):
         before[name] = as_bag(spark_rows(spark.table(f"reports.{name}")))
         assert before[name] == as_bag(spark_rows(job(spark, root))), name
     # Every measure doubles in the input; nothing is published again.
-    doubled = spark.read.parquet(f"{sf0001}/daily_reports.parquet").withColumns(
+    doubled = spark.read.parquet(f"{sf001}/daily_reports.parquet").withColumns(
         {c: F.col(c) * 2 for c in ("confirmed", "deaths", "incident_rate", "incidence_rate")})
     doubled.write.mode("overwrite").parquet(f"{root}/daily_reports.parquet")
     for name, job in jobs.items():
