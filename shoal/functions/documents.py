@@ -26,9 +26,24 @@ def field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "variant")
 
 
+def is_object(line: Column, doc: Column) -> Column:
+    """The JSON text ``line``, parsed as ``doc``, is an object (never NULL)."""
+    # Parsed JSON text whose first non-blank character is '{' is an object.
+    return F.coalesce(doc.isNotNull() & F.ltrim(line, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
+def is_text(value: Column) -> Column:
+    """The variant holds text (never NULL)."""
+    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+
+
+def is_number(value: Column) -> Column:
+    """The variant holds a number (never NULL)."""
+    return F.coalesce(F.schema_of_variant(value).rlike(_NUMERIC), F.lit(False))
+
+
 def _text_in(value: Column, texts: Sequence[str]) -> Column:
-    is_text = F.schema_of_variant(value) == F.lit("STRING")
-    return is_text & F.try_variant_get(value, "$", "string").isin(*texts)
+    return is_text(value) & F.try_variant_get(value, "$", "string").isin(*texts)
 
 
 def field_in(doc: Column, name: str, texts: Sequence[str]) -> Column:
@@ -48,8 +63,7 @@ def field_equals(doc: Column, name: str, text: str) -> Column:
 def field_at_least(doc: Column, name: str, bound: float) -> Column:
     """The field is a number (not text) at least ``bound``."""
     v = field(doc, name)
-    numeric = F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC), F.lit(False))
-    return numeric & F.coalesce(F.try_variant_get(v, "$", "double") >= F.lit(bound), F.lit(False))
+    return is_number(v) & F.coalesce(F.try_variant_get(v, "$", "double") >= F.lit(bound), F.lit(False))
 
 
 def field_present(doc: Column, name: str) -> Column:

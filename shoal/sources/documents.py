@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.documents import is_object
+
 
 def parse_documents(lines: DataFrame, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """Split JSON text lines into ``(documents, rejects)``.
@@ -14,11 +16,9 @@ def parse_documents(lines: DataFrame, text_col: str = "value") -> tuple[DataFram
     a null one). Lines that do not parse, or are not JSON objects, go to ``rejects`` unchanged.
     """
     parsed = lines.select(F.col(text_col).alias("line"), F.try_parse_json(F.col(text_col)).alias("doc"))
-    # Parsed JSON text whose first non-blank character is '{' is an object.
-    is_object = F.coalesce(F.col("doc").isNotNull() & F.ltrim(F.col("line"), F.lit(" \t\r\n")).startswith("{"),
-                           F.lit(False))
-    docs = parsed.where(is_object).select(F.try_variant_get("doc", "$._id", "string").alias("_id"), "doc")
-    rejects = parsed.where(~is_object).select("line")
+    object_line = is_object(F.col("line"), F.col("doc"))
+    docs = parsed.where(object_line).select(F.try_variant_get("doc", "$._id", "string").alias("_id"), "doc")
+    rejects = parsed.where(~object_line).select("line")
     return docs, rejects
 
 

@@ -27,7 +27,8 @@ def _commits(spark: SparkSession, store: str) -> list[str]:
     return sorted(name for name in names if name.endswith(".json"))
 
 
-def _paths(spark: SparkSession, store: str, commits: list[str]) -> dict[str, str]:
+def _paths(spark: SparkSession, store: str, commits: list[str]) -> dict[str, list[str]]:
+    """The folders that hold each table's rows; every append adds one."""
     if not commits:
         return {}
     return json.loads(spark.read.text(f"{store}/commits/{commits[-1]}").first()["value"])
@@ -35,25 +36,29 @@ def _paths(spark: SparkSession, store: str, commits: list[str]) -> dict[str, str
 
 def read_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """All tables of ``store`` as of its newest commit, by name. An empty store has none."""
-    return {name: spark.read.parquet(path) for name, path in _paths(spark, store, _commits(spark, store)).items()}
+    return {name: spark.read.parquet(*paths) for name, paths in _paths(spark, store, _commits(spark, store)).items()}
 
 
-def store_tables(spark: SparkSession, store: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def store_tables(spark: SparkSession, store: str, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, DataFrame]:
     """Replace (or add) ``tables`` in ``store`` as one change and return them as stored.
 
+    With ``append`` the rows are added to the stored tables, whose files are not written again.
     The tables may read the store's current ones; those files stay, so running readers are not disturbed.
     """
     commits = _commits(spark, store)
+    current = _paths(spark, store, commits)
     change = uuid.uuid4().hex
     written = {name: f"{store}/data/{change}/{name}" for name in tables}
     for name, df in tables.items():
         df.write.parquet(written[name])
 
+    paths = {name: [*(current.get(name, []) if append else []), path] for name, path in written.items()}
+
     fs_package = spark.sparkContext._jvm.org.apache.hadoop.fs
     pending = fs_package.Path(f"{store}/data/{change}/commit")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = pending.getFileSystem(conf).create(pending, False)
-    out.write(bytearray(json.dumps(_paths(spark, store, commits) | written).encode()))
+    out.write(bytearray(json.dumps(current | paths).encode()))
     out.close()
     number = int(commits[-1].removesuffix(".json")) + 1 if commits else 1
     commit = fs_package.Path(f"{store}/commits/{number:012d}.json")
@@ -61,7 +66,7 @@ def store_tables(spark: SparkSession, store: str, tables: Mapping[str, DataFrame
     # Unlike FileSystem.rename, this fails on every file system if the target exists.
     no_overwrite = spark.sparkContext._gateway.new_array(getattr(fs_package, "Options$Rename"), 0)
     fs_package.FileContext.getFileContext(commit.toUri(), conf).rename(pending, commit, no_overwrite)
-    return {name: spark.read.parquet(path) for name, path in written.items()}
+    return {name: spark.read.parquet(*stored) for name, stored in paths.items()}
 
 
 def store_run(spark: SparkSession, job: str, tables: Mapping[str, DataFrame], store: str | None = None) -> dict[str, DataFrame]:

@@ -7,9 +7,13 @@ from shoal.plans import (
     app_documents,
     app_store,
     case_mart,
+    case_trends,
+    census_rules,
     graph,
     locations,
+    markets,
     product_docs,
+    product_tables,
     profile_mart,
     reports,
     seasonal,
@@ -39,6 +43,8 @@ JOBS = [
     graph.graph_one_hop, graph.graph_two_hop, graph.graph_has_all, graph.graph_neighborhood_filter,
     graph.graph_degree_top_k, graph.graph_detach_delete,
     app_catalog.clustered_lookup,
+    markets.category_market_report, markets.neighborhood_market_report, case_trends.daily_new_cases,
+    case_trends.state_case_profile, census_rules.derive_profile_rules, product_tables.build_product_tables,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
