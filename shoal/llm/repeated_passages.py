@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.llm.suffix_array import common_prefixes, suffix_array
@@ -200,24 +200,27 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has ``key`` (a digest of the text) and ``text`` as bytes, at least ``length`` long.
     """
-    by_sample, by_around = Window.partitionBy("sample"), Window.partitionBy("sample", "around")
-    ordered = by_sample.orderBy("around", "key", "start")
-    samples = _samples(texts, length)
-    again = F.lag(F.struct("around", "key", "start")).over(ordered) == F.struct("around", "key", "start")
-    found = (samples.withColumn("again", F.coalesce(again, F.lit(False))).where("NOT again")  # equal texts count once here
-             .withColumn("equal", F.count("*").over(by_around))
-             .withColumn("first", F.row_number().over(by_around.orderBy("key", "start")) == 1)
-             .withColumn("total", F.count("*").over(by_sample)).where("total > 1")
-             .withColumn("least", F.min("equal").over(by_sample))
-             .withColumn("fetch", (F.col("least") == 1) & F.col("first"))
-             .withColumn("fetched", F.sum(F.col("fetch").cast("int")).over(by_sample)))
-    found = cut_lineage(found.select("key", "start", "stop", "sample", (F.col("equal") > 1).alias("copied"), "fetch", (F.col("fetched") > MAX_COMPARED).alias("crowded")))
+    # Equal texts share their key, so a place that only copies of one text hold counts once.
+    samples = cut_lineage(_samples(texts, length).withColumn("place", F.xxhash64("key", "start")))
+    extremes = [F.min("place").alias("least"), F.max("place").alias("most")]
+    repeated = samples.groupBy("sample").agg(*extremes).where("least != most")
+    found = cut_lineage(samples.join(repeated.select("sample"), "sample", "left_semi"))
+
+    # Aggregates reduce a passage that very many texts share before the shuffle.
+    groups = found.groupBy("sample", "around").agg(*extremes)
+    kinds = groups.groupBy("sample").agg(F.count("*").alias("n_groups"), F.count_if(F.col("least") == F.col("most")).alias("alone"))
+    marked = groups.join(kinds, "sample").select(
+        "sample", "around", (F.col("least") != F.col("most")).alias("copied"), F.when(F.col("alone") > 0, F.col("least")).alias("fetched"),
+        (F.col("n_groups") > MAX_COMPARED).alias("crowded"))
+    found = cut_lineage(found.join(marked, ["sample", "around"]).select(
+        "key", "start", "stop", "sample", "copied", "crowded", F.coalesce(F.col("place") == F.col("fetched"), F.lit(False)).alias("fetch")))
     certain = found.where("copied").select("key", "start", "stop")
-    wanted = found.where("fetch").groupBy("key").agg(F.collect_list(F.struct("start", "stop", "sample", "copied", "crowded")).alias("wanted"))
+    wanted = found.where("fetch").groupBy("key").agg(F.collect_set(F.struct("start", "stop", "sample", "copied", "crowded")).alias("wanted"))
     around = F.transform("wanted", lambda w: F.struct(
         w["sample"].alias("sample"), w["copied"].alias("copied"), w["crowded"].alias("crowded"), w["start"].alias("start"),
         F.substring("text", (w["start"] + 1).cast("int"), (w["stop"] - w["start"]).cast("int")).alias("context")))
-    contexts = cut_lineage(texts.join(wanted, "key").select("key", F.inline(around)))
+    different = texts.groupBy("key").agg(F.first("text").alias("text"))
+    contexts = cut_lineage(different.join(wanted, "key").select("key", F.inline(around)))
     columns = ["key", "sample", "start", "copied", "context"]
     return (certain.union(_compare(contexts.where("NOT crowded").select(*columns), length))
             .union(_compare_crowded(contexts.where("crowded").select(*columns), length)))
