@@ -203,15 +203,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     # Equal texts share their key, so a place that only copies of one text hold counts once.
     samples = cut_lineage(_samples(texts, length).withColumn("place", F.xxhash64("key", "start")))
     extremes = [F.min("place").alias("least"), F.max("place").alias("most")]
-    repeated = samples.groupBy("sample").agg(*extremes).where("least != most")
-    found = cut_lineage(samples.join(repeated.select("sample"), "sample", "left_semi"))
-
-    # Aggregates reduce a passage that very many texts share before the shuffle.
-    groups = found.groupBy("sample", "around").agg(*extremes)
-    kinds = groups.groupBy("sample").agg(F.count("*").alias("n_groups"), F.count_if(F.col("least") == F.col("most")).alias("alone"))
-    marked = groups.join(kinds, "sample").select(
+    # Aggregates reduce a passage that very many texts share before the shuffle. They are stored before
+    # they are joined, because adaptive execution splits a crowded key only between two plain shuffles.
+    repeated = cut_lineage(samples.groupBy("sample").agg(*extremes).where("least != most").select("sample"))
+    found = cut_lineage(samples.join(repeated, "sample", "left_semi"))
+    groups = cut_lineage(found.groupBy("sample", "around").agg(*extremes))
+    kinds = cut_lineage(groups.groupBy("sample").agg(
+        F.count("*").alias("n_groups"), F.count_if(F.col("least") == F.col("most")).alias("alone")))
+    marked = cut_lineage(groups.join(kinds, "sample").select(
         "sample", "around", (F.col("least") != F.col("most")).alias("copied"), F.when(F.col("alone") > 0, F.col("least")).alias("fetched"),
-        (F.col("n_groups") > MAX_COMPARED).alias("crowded"))
+        (F.col("n_groups") > MAX_COMPARED).alias("crowded")))
     found = cut_lineage(found.join(marked, ["sample", "around"]).select(
         "key", "start", "stop", "sample", "copied", "crowded", F.coalesce(F.col("place") == F.col("fetched"), F.lit(False)).alias("fetch")))
     certain = found.where("copied").select("key", "start", "stop")
