@@ -2,9 +2,9 @@
 
 Benchmark texts are cut into passages and weighted by TF-IDF, with document frequencies counted
 over the whole corpus. A distributed randomised SVD of these passages gives a small latent space.
-Every stretch of every document is projected into it, and those close to a passage are compared
-with it word by word: by their longest common subsequence, and for looser matches also by whether
-the item's answer, its closing words, is there.
+Every stretch of every document is projected into it, and those close to a passage, or with its
+rarest word, are compared with it word by word: by their longest common subsequence, and for looser
+matches also by whether the item's answer, its closing words, is there.
 """
 
 from __future__ import annotations
@@ -32,12 +32,14 @@ MIN_COSINE_SHARE = 0.5
 #: Shares of a passage's words found in order: enough alone, and enough if the answer is there too.
 COPIED, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 5
-_CHUNK_BLOCKS = 1000
+_CHUNK_BLOCKS = 200
 _WORD = re.compile(r"\w+")
+_ASCII_GAPS = {c: " " for c in range(128) if not _WORD.match(chr(c))}
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return text.translate(_ASCII_GAPS).split() if text.isascii() else _WORD.findall(text)  # the first is three times faster
 
 
 def common_subsequence(masks: dict[str, int], n: int, words: list[str]) -> int:
@@ -75,8 +77,8 @@ class Passage:
         share = common_subsequence(self.masks, len(self.words), words) / len(self.words)
         if share >= COPIED:
             return share
-        answered = common_subsequence(self.answer_masks, len(self.answer), words) == len(self.answer)
-        return share if share >= REWORDED and answered else 0.0
+        answered = share >= REWORDED and common_subsequence(self.answer_masks, len(self.answer), words) == len(self.answer)
+        return share if answered else 0.0
 
 
 def cut_passages(item: int, text: str | None) -> list[Passage]:
@@ -141,10 +143,20 @@ class LatentIndex:
     term_vectors: np.ndarray
     term_squares: np.ndarray
     passage_vectors: np.ndarray
+    #: Length that is left of each passage's unit vector in the latent space; small in large benchmarks.
+    latent_lengths: np.ndarray
 
     def __post_init__(self):
-        lengths = np.array([len(p.words) for p in self.passages])
-        self.least_cosines = (MIN_COSINE_SHARE * np.sqrt(lengths / (2 * PASSAGE_WORDS))).astype(np.float32)
+        self.lengths = np.array([len(p.words) for p in self.passages])
+        self.least_cosines = (MIN_COSINE_SHARE * np.sqrt(self.lengths / (2 * PASSAGE_WORDS)) * self.latent_lengths).astype(np.float32)
+        self.terms = np.full((len(self.passages), PASSAGE_WORDS), len(self.vocabulary))  # distinct ones, then padding
+        self.by_rarest: dict[int, list[int]] = {}
+        for number, passage in enumerate(self.passages):
+            terms = sorted((self.vocabulary[w] for w in passage.masks), key=lambda term: (-self.term_squares[term], term))
+            self.terms[number, :len(terms)] = terms
+            self.by_rarest.setdefault(terms[0], []).append(number)
+        self.repeated = self.lengths - (self.terms < len(self.vocabulary)).sum(axis=1)
+        self.is_rarest = np.isin(np.arange(len(self.vocabulary) + 1), list(self.by_rarest))
 
     @classmethod
     def build(cls, docs: DataFrame, passages: list[Passage]) -> LatentIndex:
@@ -158,11 +170,12 @@ class LatentIndex:
             rows.append((terms, weights / np.linalg.norm(weights)))
         basis = latent_basis(docs.sparkSession, rows, len(vocabulary), LATENT_DIMENSIONS)
         own = np.stack([weights @ basis[terms] for terms, weights in rows])
-        own /= np.linalg.norm(own, axis=1, keepdims=True).clip(1e-12)
+        latent_lengths = np.linalg.norm(own, axis=1)
+        own /= latent_lengths[:, None].clip(1e-12)
         # Last: words of no passage. They point nowhere, but make a stretch longer like a typical word.
         vectors = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])])
         squares = np.append(idf, np.median(idf)) ** 2
-        return cls(passages, vocabulary, vectors.astype(np.float32), squares.astype(np.float32), own.astype(np.float32))
+        return cls(passages, vocabulary, vectors.astype(np.float32), squares.astype(np.float32), own.astype(np.float32), latent_lengths)
 
     def search(self, text: str | None) -> dict[int, tuple[float, float]]:
         """``{item: (cosine, overlap)}`` of the items found anywhere in ``text``."""
@@ -170,7 +183,7 @@ class LatentIndex:
         if not words:
             return found
         get, unknown = self.vocabulary.get, len(self.vocabulary)
-        terms = np.array([get(w, unknown) for w in words])
+        terms = np.fromiter(map(get, words, itertools.repeat(unknown)), np.int64, len(words))
         for at in range(0, len(words), _CHUNK_BLOCKS * PASSAGE_WORDS):
             part = terms[at:at + (_CHUNK_BLOCKS + 1) * PASSAGE_WORDS]
             starts = np.arange(0, len(part), PASSAGE_WORDS)
@@ -178,13 +191,27 @@ class LatentIndex:
             blocks[:-1] += blocks[1:].copy()  # stretches of two blocks hold every passage whole
             squares[:-1] += squares[1:].copy()
             cosines = blocks @ self.passage_vectors.T / np.sqrt(squares)[:, None]
-            for block, number in zip(*np.nonzero(cosines >= self.least_cosines)):
+            near = cosines >= self.least_cosines
+            for place in np.flatnonzero(self.is_rarest[part]):  # whole copies have it, however little the cosine tells
+                block = place // PASSAGE_WORDS
+                near[max(block - 1, 0):block + 1, self.by_rarest[part[place]]] = True
+            for block, number in zip(*self._with_enough_words(part, *np.nonzero(near))):
                 passage, start = self.passages[number], at + block * PASSAGE_WORDS
                 overlap = passage.overlap(words[start:start + 2 * PASSAGE_WORDS])
                 if overlap > found.get(passage.item, (0, 0))[1]:
                     found[passage.item] = float(cosines[block, number]), overlap
         return found
 
+    def _with_enough_words(self, part: np.ndarray, blocks: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those pairs of stretch and passage that share enough words, in any order, for a match."""
+        own = np.arange(len(part)) // PASSAGE_WORDS
+        present = np.zeros((own[-1] + 1, len(self.vocabulary) + 1), dtype=bool)
+        present[own, part] = present[np.maximum(own - 1, 0), part] = True
+        present[:, -1] = False
+        shared = present[blocks[:, None], self.terms[numbers]].sum(axis=1)
+        enough = (self.repeated[numbers] + shared) / self.lengths[numbers] >= REWORDED
+        return blocks[enough], numbers[enough]
+
 
 def _search_all(docs: DataFrame, index: LatentIndex, id_type: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)

@@ -54,3 +54,14 @@ def test_copied_and_reworded_items_are_found(spark):
     found = [(r["doc_id"], r["item_id"]) for r in find_leaks(df, benchmark).collect()]
     assert set(found) == want and len(found) == len(want) + 1
     assert find_leaks(df, benchmark.limit(0)).collect() == [] == find_leaks(df.limit(0), benchmark).collect()
+
+
+def test_copies_are_found_in_benchmarks_larger_than_the_latent_space(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(8000)]
+    rarity = [1 / (k + 3) for k in range(len(vocabulary))]
+    items = [(i, rng.choices(vocabulary, rarity, k=rng.randrange(6, 30))) for i in range(900)]
+    docs = [(i, " ".join(rng.choices(vocabulary, rarity, k=60) + words + rng.choices(vocabulary, rarity, k=60))) for i, words in items]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert {(i, i) for i, _ in items} <= found
