@@ -32,13 +32,16 @@ _LEAD = b" the of and in to "
 #: After every window: the compressor starts no match in the last eight bytes.
 _TAIL = b"\x00\x01\x02\x03\x04\x05\x06\x07"
 _COMMON_WORDS = 300
+#: Expected share of words in the toxic dictionary that are there by chance.
+_FALSE_WORDS = 0.01
 _MOST_HITS = 3
 _CACHED_WORDS = 500_000
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    reach = max(12, len(content + _LEAD).bit_length())  # the compressor forgets the start of what its tables cannot hold
     settings = zstandard.ZstdCompressionParameters(
-        window_log=13, hash_log=11, chain_log=12, search_log=6, min_match=4, target_length=64,
+        window_log=reach + 1, hash_log=reach - 1, chain_log=reach, search_log=6, min_match=4, target_length=64,
         strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_checksum=False, write_dict_id=False)
     dictionary = zstandard.ZstdCompressionDict(content + _LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
@@ -106,19 +109,44 @@ def _without_near_copies(texts: Iterable[tuple[str, int]]) -> Iterator[tuple[lis
         seen |= least
 
 
+def _words_apart(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[str]:
+    """Words ten times as common in toxic texts as in ordinary ones, where chance does not explain it.
+
+    The counters have the number of texts with each word. Fisher's exact test gives each word's
+    probability, and the Benjamini-Hochberg procedure the limit for all of them together, so rare
+    words enter as soon as the evidence is clear.
+    """
+
+    def log_choose(n: int, k: int) -> float:
+        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+    @functools.cache
+    def chance(n: int, total: int) -> float:
+        """Of at least ``n`` toxic texts among the ``total`` that hold a word."""
+        every = log_choose(n_toxic + n_ordinary, total)
+        return sum(math.exp(log_choose(n_toxic, k) + log_choose(n_ordinary, total - k) - every)
+                   for k in range(max(n, total - n_ordinary), min(total, n_toxic) + 1))
+
+    # Words too rare to be told from chance even if all their texts were toxic are no tests.
+    tests = sum(chance(min(n, n_toxic), n) <= _FALSE_WORDS for w, n in (toxic + ordinary).items() if len(w) > 2)
+    ranked = sorted((chance(n, n + ordinary[w]), n, w) for w, n in toxic.items()
+                    if len(w) > 2 and n * n_ordinary >= 10 * ordinary[w] * n_toxic)
+    passed = max((rank for rank, (p, _, _) in enumerate(ranked, 1) if p * tests <= _FALSE_WORDS * rank), default=0)
+    return [w for _, n, w in sorted(ranked[:passed], key=lambda r: r[1:])]
+
+
 def fit(texts: Iterable[tuple[str, int]]) -> ToxicityModel:
     """Fit a model to texts labelled 1 (toxic) or 0.
 
-    The toxic dictionary holds the words that set toxic texts apart: in at least one of twenty, and
-    ten times as common as in ordinary ones. Without such words every text gets the overall rate.
+    The toxic dictionary holds the words that set toxic texts apart, however rare each of them is.
+    Without such words every text gets the overall rate.
     """
     kept = list(_without_near_copies(texts))
     totals = Counter(label for _, label in kept)
     found = {0: Counter(), 1: Counter()}
     for words, label in kept:
         found[label].update(set(words))
-    apart = sorted((w for w, n in found[1].items() if n >= max(3, totals[1] / 20) and len(w) > 2
-                    and n / totals[1] >= 10 * (found[0][w] + 0.5) / max(totals[0], 1)), key=lambda w: (found[1][w], w))
+    apart = _words_apart(found[1], found[0], totals[1], totals[0])
     common = [w for w, _ in found[0].most_common(_COMMON_WORDS)]
     model = ToxicityModel(f" {' '.join(apart)} ".encode() if apart else b"", f" {' '.join(reversed(common))} ".encode())
     rate = (totals[1] + 1) / (sum(totals.values()) + 2)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoal.llm.toxicity import fit_on, held_out, score_texts
+from shoal.llm.toxicity import fit, fit_on, held_out, score_texts
 
 # Made up for the test.
 INSULTS = ["blorgface", "snivelwort", "grubbler", "muckwit"]
@@ -42,3 +42,20 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "the text")], "doc_id long, text string")
     model = fit_on(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_texts(docs, model).first()["score"] < 0.5
+
+
+def test_many_rare_insults():
+    rng = random.Random(8)
+    words = ["".join(rng.choices(["th", "er", "on", "an", "re", "ing", "less"], k=rng.randrange(1, 5))) for _ in range(2000)]
+    insults = ["".join(rng.choices("bcdfgklmpuwz", k=9)) for _ in range(400)]  # made up for the test
+
+    def rows(n):
+        for i in range(n):
+            own = rng.sample(insults, rng.randrange(1, 8)) if i % 5 == 0 else []
+            yield " ".join(rng.sample(text := rng.choices(words, k=60) + own, len(text))), int(bool(own))
+
+    model = fit(rows(4000))
+    judged = [(model.score(text) >= 0.5, bool(toxic)) for text, toxic in rows(1000)]
+    assert sum(a == b for a, b in judged) >= 0.98 * len(judged)
+    alone = [model.score(f"the {insult} there") >= 0.5 for insult in insults]
+    assert sum(alone) >= 0.9 * len(insults)
