@@ -2,8 +2,8 @@
 
 Vectors of one label are dealt over shards of bounded size. Each shard is indexed by one task, and
 every vector of the label then searches every shard; the vectors stream through, so a task holds
-one index and one batch. Before answering, the task compares a sample of searches with brute force
-and widens its beam until they agree.
+one index and one batch. Before answering, the task compares searches for vectors that have links
+with brute force and widens its beam until they agree.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from shoal.tables import read_table
 
 SHARD_VECTORS = 200_000
 AUDITED_SEARCHES = 1000
+_AUDIT_BATCH = 64
 TARGET_RECALL = 0.995
 #: Single precision decides which vectors are verified in double precision.
 _SLACK = 1e-5
@@ -42,14 +43,27 @@ class _Shard:
         self.parent = np.arange(len(ids))
         self.beam = self._audited_beam()
 
+    def _linked_sample(self) -> list[tuple[int, np.ndarray]]:
+        """Vectors drawn until enough have links, or all are drawn, each with the vectors it links to."""
+        single, linked = self.vectors.astype(np.float32), []
+        order = np.random.default_rng(7).permutation(len(self.ids))
+        for at in range(0, len(order), _AUDIT_BATCH):
+            drawn = order[at:at + _AUDIT_BATCH]
+            for i, near in zip(drawn, single[drawn] @ single.T >= self.threshold - _SLACK):
+                near[i] = False
+                others = np.flatnonzero(near)
+                others = others[self.vectors[others] @ self.vectors[i] >= self.threshold]
+                if len(others):
+                    linked.append((i, others))
+            if len(linked) >= AUDITED_SEARCHES:
+                break
+        return linked
+
     def _audited_beam(self) -> int:
-        sample = np.linspace(0, len(self.ids) - 1, min(len(self.ids), AUDITED_SEARCHES)).astype(int)
-        true = [np.flatnonzero(self.vectors @ self.vectors[i] >= self.threshold) for i in sample]
+        linked = self._linked_sample()
+        wanted = TARGET_RECALL * sum(len(others) for _, others in linked)
         beam = 32
-        while beam < len(self.ids):
-            found = sum(len(np.intersect1d(self.search(self.vectors[i], beam), t)) for i, t in zip(sample, true))
-            if found >= TARGET_RECALL * sum(map(len, true)):
-                break
+        while beam < len(self.ids) and sum(len(np.intersect1d(self.search(self.vectors[i], beam), others)) for i, others in linked) < wanted:
             beam *= 2
         return beam
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shoal.llm import embedding_links
 from shoal.llm.embedding_links import near_duplicates
 from shoal.llm.hnsw import NavigableGraph
 
@@ -56,3 +57,22 @@ def test_graph_finds_near_copies_among_unrelated_vectors():
     graph = NavigableGraph(x)
     found = sum(i + 1500 in graph.within(x[i], 0.93, 64) for i in range(0, 1500, 5))
     assert found >= 0.9 * 300
+
+
+def test_beam_is_widened_for_few_links(monkeypatch):
+    class NarrowGraph(NavigableGraph):
+        """Finds only the vector itself until the beam is wide."""
+
+        def __init__(self, vectors):
+            self.vectors = vectors
+
+        def within(self, query, radius, beam):
+            near = self.vectors @ query
+            return np.flatnonzero(near >= (radius if beam >= 256 else 1 - 1e-9))
+
+    monkeypatch.setattr(embedding_links, "NavigableGraph", NarrowGraph)
+    x = np.random.default_rng(5).normal(size=(3000, 64))
+    x[:3] = x[3:6] + 0.01
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    shard = embedding_links._Shard(np.arange(3000), np.ones(3000, dtype=int), x, 0.93)
+    assert shard.beam == 256 and shard.link(x[3], 3) == (1, 0)
