@@ -17,10 +17,10 @@ pre-built array instead of a fan-out of child rows. Child rows whose app is unkn
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.session import cut_lineage
+from shoal.operators.numbering import number_rows
 from shoal.sources.sinks import text_dump
 from shoal.tables import read_table
 
@@ -74,22 +74,10 @@ def with_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     ``digest`` is a SHA-256 prefix of the row's content; ``ordinal`` numbers identical rows
     0, 1, 2, ... so a rerun over the same rows, however they are stored or partitioned, yields the
     same set of (row, id) pairs.
-
-    Copies are numbered without gathering them in one task: rows are sorted by digest inside each
-    partition (no shuffle), so the copies in a partition are consecutive; per (digest, partition)
-    the first position and count are aggregated, and a prefix sum over the partitions of one digest
-    (at most one row per partition) gives each partition's starting ordinal. The positions are stored
-    once and read back, so a repeated task cannot shift them.
     """
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-    ordered = cut_lineage(df.withColumn("_h", content).sortWithinPartitions("_h")
-                          .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
-    blocks = ordered.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("_h").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = ordered.join(offsets, ["_h", "_pid"], "left")
-    ordinal = F.coalesce(F.col("_offset") + F.col("_pos") - F.col("_first"), F.lit(0))
-    row_id = F.concat(F.substring("_h", 1, 24), F.lit("-"), ordinal.cast("string"))
+    numbered = number_rows(df.withColumn("_h", content), ["_h"], "_ordinal")
+    row_id = F.concat(F.substring("_h", 1, 24), F.lit("-"), F.col("_ordinal").cast("string"))
     return numbered.select(row_id.alias(id_col), *df.columns)
 
 
