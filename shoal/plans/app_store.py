@@ -115,6 +115,32 @@ def store_change(spark: SparkSession, name: str, change: tuple[DataFrame, DataFr
     return store_run(spark, f"change-{name}", {name: table, f"{name}_changed": counts}, store)[name]
 
 
+def developer_app_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per developer: apps, distinct titles, and ordered pairs of apps with different titles.
+
+    Pairs are counted from the sizes of the title classes, without forming any. Rows without a
+    title are in no pair.
+    """
+    (apps,) = load(spark, root, "apps")
+    titles = apps.groupBy("developer", "title").agg(F.count("*").alias("n"))
+    named = F.when(F.col("title").isNotNull() & F.col("developer").isNotNull(), F.col("n"))
+    same = F.coalesce(F.sum(named * named), F.lit(0))
+    total = F.coalesce(F.sum(named), F.lit(0))
+    return titles.groupBy("developer").agg(F.sum("n").alias("apps"), F.count("title").alias("titles"), (total * total - same).alias("pairs"))
+
+
+def pairs_of_developer(apps: DataFrame, developer: str, blocks: int = 32) -> DataFrame:
+    """All ordered pairs of differently titled apps of one developer.
+
+    The result is as large as the square of the developer's apps. One side is dealt into blocks that
+    each meet the whole other side, so the pairs are formed by many tasks.
+    """
+    own = apps.where(F.col("developer") == developer)
+    a = own.select("developer", F.col("id").alias("app_id"), "title", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    b = own.select(F.col("id").alias("other_app_id"), F.col("title").alias("other_title"), F.pmod(F.hash("id"), F.lit(blocks)).alias("block"))
+    return a.join(b, "block").where(F.col("title") != F.col("other_title")).select("developer", "app_id", "title", "other_app_id", "other_title")
+
+
 def update_where(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Pricing plans with every priced plan's price halved (exact division), stored as ``pricing_plans``."""
     (plans,) = load(spark, root, "pricing_plans")
@@ -205,6 +231,11 @@ def store_related(spark: SparkSession, tables: Mapping[str, DataFrame], problems
 
 
 # Reference SQL (DuckDB).
+DEVELOPER_APP_PAIRS_SQL = """
+SELECT developer, count(*) AS apps, count(DISTINCT title) AS titles,
+  (SELECT count(*) FROM apps a JOIN apps b ON a.developer = b.developer AND a.title <> b.title WHERE a.developer = apps.developer) AS pairs
+FROM apps GROUP BY developer"""
+
 JOIN_INNER_SQL = """SELECT a.id AS app_id, a.title AS app_title, a.rating, c.title AS category_title
 FROM app_category_links l JOIN apps a ON l.app_id = a.id JOIN app_categories c ON l.category_id = c.id
 WHERE c.title = 'Marketing' AND a.rating >= 4.0"""

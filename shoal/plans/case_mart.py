@@ -60,6 +60,12 @@ def build_locations(staged: DataFrame) -> DataFrame:
     city, state = split_city_state(F.col("province_state"))
     rows = raw.select("id", "fips", "admin2", city.alias("city"), state.alias("state"), "country", "latitude",
                       "longitude", "combined_key")
+    return keep_top_locations(rows)
+
+
+def keep_top_locations(rows: DataFrame) -> DataFrame:
+    """Per ``(id, country)`` keep the rows ranked first by latitude, longitude and combined key
+    descending (NULLs last), ties included."""
     order = Window.partitionBy("id", "country").orderBy(
         F.desc_nulls_last("latitude"), F.desc_nulls_last("longitude"), F.desc_nulls_last("combined_key"))
     return rows.withColumn("_rank", F.rank().over(order)).where(F.col("_rank") == 1).select(*LOCATION_COLUMNS)

@@ -5,8 +5,8 @@ text: thousands separators, '±', '%', '(X)', '*****'. Cleaning keeps only digit
 signs vanish; empty text becomes NULL; the rest is read as ``decimal(38,9)``. A percent that only
 repeats the estimate is cleared.
 
-A *heading* line has estimate, margin of error and percent all empty or NULL. The *section* of
-a line is the trimmed label of the nearest heading strictly before it in the same profile.
+A *heading* line has estimate, margin of error and percent all empty or NULL. Headings hold no
+figures, so they only name the section of the lines below them. The *section* of a line is the trimmed label of the nearest heading strictly before it in the same profile.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _empty(col: str):
 
 
 def census_lines(census: DataFrame, geo_name: str = "United States") -> DataFrame:
-    """Cleaned lines of one geography: profile, line_no, label, section and the four measures."""
+    """Cleaned lines of one geography, without headings: profile, line_no, label, section and the four measures."""
     rows = census.where(F.col("geo_name") == geo_name)
     heading = _empty("estimate") & _empty("margin_of_error") & _empty("percent")
     label = edge_trim(F.col("label"))
@@ -39,7 +39,8 @@ def census_lines(census: DataFrame, geo_name: str = "United States") -> DataFram
         number_text_to_decimal(F.col("margin_of_error")).alias("error_margin"),
         F.when(percent == estimate, F.lit(None).cast("decimal(38,9)")).otherwise(percent).alias("percent"),
         number_text_to_decimal(F.col("percent_margin_of_error")).alias("error_margin_percent"),
-    )
+        heading.alias("_heading"),
+    ).where(~F.col("_heading")).drop("_heading")
 
 
 def us_census_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +55,10 @@ FROM (
     last_value(CASE WHEN coalesce(estimate, '') = '' AND coalesce(margin_of_error, '') = '' AND coalesce(percent, '') = ''
                     THEN regexp_replace(label, '^\s+|\s+$', '', 'g') END IGNORE NULLS)
       OVER (PARTITION BY profile ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS section,
-    TRY_CAST(nullif(regexp_replace(estimate, '[^0-9.]', '', 'g'), '') AS DECIMAL(38, 9)) AS estimate,
+    TRY_CAST(nullif(regexp_replace(census_profiles.estimate, '[^0-9.]', '', 'g'), '') AS DECIMAL(38, 9)) AS estimate,
     TRY_CAST(nullif(regexp_replace(margin_of_error, '[^0-9.]', '', 'g'), '') AS DECIMAL(38, 9)) AS error_margin,
     TRY_CAST(nullif(regexp_replace(percent, '[^0-9.]', '', 'g'), '') AS DECIMAL(38, 9)) AS percent,
     TRY_CAST(nullif(regexp_replace(percent_margin_of_error, '[^0-9.]', '', 'g'), '') AS DECIMAL(38, 9))
       AS error_margin_percent
-  FROM census_profiles WHERE geo_name = 'United States')"""
+  FROM census_profiles WHERE geo_name = 'United States'
+  QUALIFY NOT (coalesce(estimate, '') = '' AND coalesce(margin_of_error, '') = '' AND coalesce(percent, '') = ''))"""

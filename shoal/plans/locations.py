@@ -149,24 +149,32 @@ def fact_checks(cases: DataFrame, locations: DataFrame) -> DataFrame:
     return pk.select("distinct_keys", "row_count", fk.select("violations").scalar().alias("orphans"))
 
 
-def resolve_candidates(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(remaining, crosswalk)``: resolve only shared-coordinate candidates; remove losers by id."""
+def resolve_candidates(locations: DataFrame, patches: Sequence[tuple[str, str, str | None]] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(remaining, crosswalk)``: resolve only shared-coordinate candidates; remove losers by id.
+
+    Survivors corrected by ``patches`` (see ``apply_patches``) replace the rows with their ids.
+    """
     candidates = shared_coordinate_candidates(locations)
     keyed = candidates.withColumns({"_g_lat": F.col("latitude"), "_g_lon": F.col("longitude"),
                                     "_g_id": F.lit(None).cast("bigint")})
     survivors = pick_survivors(keyed, GROUP_KEY)
     losers = candidates.select("id").join(survivors.select("id"), "id", "left_anti")
     remaining = locations.join(losers, "id", "left_anti").select(*LOCATION_COLUMNS)
+    if patches:
+        touched = survivors.where(F.col("state").isin([match for match, _, _ in patches]))
+        remaining = upsert_by_key(remaining, apply_patches(touched, patches), ["id"])
     return remaining, crosswalk(keyed, survivors)
 
 
-def resolve_shared_coordinates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Every location row of the case mart that is not a losing shared-coordinate candidate.
+def resolve_shared_coordinates(spark: SparkSession, root: str, store: str | None = None,
+                               patches: Sequence[tuple[str, str, str | None]] = ()) -> DataFrame:
+    """Every location row of the case mart that is not a losing shared-coordinate candidate, with
+    survivors corrected by ``patches``.
 
     Stored as ``locations`` with the ``crosswalk`` of removed to kept ids.
     """
     locations, _ = case_mart(spark, root, materialize=True)
-    remaining, xwalk = resolve_candidates(locations)
+    remaining, xwalk = resolve_candidates(locations, patches)
     return store_run(spark, "shared-coordinates", {"locations": remaining, "crosswalk": xwalk}, store)["locations"]
 
 

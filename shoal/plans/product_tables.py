@@ -12,8 +12,8 @@ from shoal.tables import read_table
 
 # List column -> name of an entry in its link table.
 LISTS = {"brands": "brand", "categories": "category", "countries": "country"}
-#: Last second of the year 9999, the latest time that every reader of the tables can hold.
-LAST_SECOND = 253402300799
+#: First second of the year 1 and last second of the year 9999: the times that every reader of the tables can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _entries(doc: Column, name: str) -> Column:
@@ -32,7 +32,7 @@ def _seconds(value: Column) -> Column:
     text = F.try_variant_get(value, "$", "string")
     usable = d.is_number(value) | (d.is_text(value) & text.rlike("^[0-9]+$"))
     seconds = F.when(usable, text.try_cast("decimal(38,6)"))
-    return F.when(seconds.between(0, LAST_SECOND), seconds.cast("decimal(18,6)"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds.cast("decimal(18,6)"))
 
 
 def product_tables(raw: DataFrame) -> dict[str, DataFrame]:
@@ -40,7 +40,7 @@ def product_tables(raw: DataFrame) -> dict[str, DataFrame]:
     are not JSON objects), from ``raw(doc_id, doc)``.
 
     Numbers in ``code`` and ``product_name`` are kept as written. Fields of an unexpected
-    type give NULL, or an empty list. Times outside the years 1970 to 9999 give NULL.
+    type give NULL, or an empty list. Times outside the years 1 to 9999 give NULL.
     """
     parsed = raw.select("doc_id", F.col("doc").alias("line"), F.try_parse_json("doc").alias("doc"))
     is_object = d.is_object(F.col("line"), F.col("doc"))

@@ -1,13 +1,16 @@
 """The latest case snapshot of every place, kept current while report files arrive.
 
-The status table holds one row per place. Each batch of new report rows is reduced to the best
-snapshot per place, joined with the stored table by the same reduction, and stored as one change.
+The status table holds one row per place, in buckets of places. Each batch of new report rows is
+reduced to the best snapshot per place and merged by the same reduction into the buckets that it
+touches, as one change.
 Which snapshot wins depends on the rows alone, so the order of arrival, the size of batches, late
 files and batches repeated after a restart all lead to the same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +20,10 @@ from shoal.operators.resolution import is_located
 from shoal.plans.case_trends import coordinates
 from shoal.session import prepare, run_folder
 from shoal.sources.periods import file_date
-from shoal.sources.versions import read_tables, store_tables
+from shoal.sources.versions import Merge, merge_tables, read_tables
 
 STATUS = "case_status"
+BUCKETS = 16
 COUNTS = ["confirmed", "deaths", "recovered", "active"]
 COLUMNS = ["country", "state", "county", "latitude", "longitude", "report_date", *COUNTS]
 
@@ -58,17 +62,17 @@ def latest_snapshots(rows: DataFrame) -> DataFrame:
 def update_status(batch: DataFrame, store: str) -> None:
     """Bring the status table in ``store`` up to date with a batch of report rows."""
     spark = batch.sparkSession
-    rows = latest_snapshots(snapshots(batch))
-    stored = read_tables(spark, store).get(STATUS)
-    store_tables(spark, store, {STATUS: rows if stored is None else latest_snapshots(stored.unionByName(rows))})
+    place = F.pmod(F.xxhash64("country", F.col("latitude") + 0.0, F.col("longitude") + 0.0), F.lit(BUCKETS))
+    merge_tables(spark, store, {STATUS: Merge(latest_snapshots(snapshots(batch)), place, latest_snapshots)})
 
 
-def follow_reports(reports: DataFrame, store: str, checkpoint_dir: str) -> StreamingQuery:
-    """Update the status table in ``store`` from the stream ``reports`` until it has caught up.
+def follow_reports(reports: DataFrame, store: str, checkpoint_dir: str,
+                   update: Callable[[DataFrame, str], object] = update_status) -> StreamingQuery:
+    """Update the tables in ``store`` from the stream ``reports`` until they have caught up.
 
     A later call with the same ``checkpoint_dir`` goes on with the files that came since.
     """
-    query = (reports.writeStream.foreachBatch(lambda batch, _: update_status(batch, store))
+    query = (reports.writeStream.foreachBatch(lambda batch, _: update(batch, store))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

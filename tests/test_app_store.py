@@ -17,6 +17,7 @@ CASES = [
     (app_store.update_where, app_store.UPDATE_WHERE_SQL),
     (app_store.delete_where, app_store.DELETE_WHERE_SQL),
     (app_documents.collection_group, app_documents.COLLECTION_GROUP_SQL),
+    (app_store.developer_app_pairs, app_store.DEVELOPER_APP_PAIRS_SQL),
     (app_documents.collection_top_k, app_documents.COLLECTION_TOP_K_SQL),
 ]
 
@@ -200,3 +201,10 @@ def test_store_app_documents(spark, data_dir):
     assert counts["benefits"] == want_benefits and counts["reviews"] == want_reviews
     benefit_ids = spark.read.json(f"{folder}/apps").select(F.explode("key_benefits.benefit_id")).distinct().count()
     assert benefit_ids == want_benefits
+
+
+def test_pairs_of_one_developer(spark):
+    rows = [("1", "d", "A"), ("2", "d", "A"), ("3", "d", "B"), ("4", "e", "C"), ("5", "d", None), ("6", None, "B")]
+    apps = spark.createDataFrame(rows, "id string, developer string, title string")
+    found = [(r["app_id"], r["other_app_id"]) for r in app_store.pairs_of_developer(apps, "d", blocks=3).collect()]
+    assert sorted(found) == [("1", "3"), ("2", "3"), ("3", "1"), ("3", "2")]

@@ -31,3 +31,11 @@ def test_census_lines_match_sql(spark, sf001):
 def test_reports_have_rows(spark, sf001):
     assert reports.allocate_rate(spark, sf001).count() > 0
     assert reports.allocate_period_total(spark, sf001).where("value IS NOT NULL").count() > 0
+
+
+def test_headings_only_name_sections(spark):
+    rows = [("p", 1, "FIRST", "", None, ""), ("p", 2, " a ", "1,000", "±5", "50%"), ("p", 3, "SECOND", None, "", ""), ("p", 4, "b", "7", "1", "7")]
+    lines = spark.createDataFrame([("United States", *r, None) for r in rows], "geo_name string, profile string, line_no int, label string, "
+                                  "estimate string, margin_of_error string, percent string, percent_margin_of_error string")
+    found = census.census_lines(lines).select("label", "section", "percent").collect()
+    assert [(r[0], r[1], r[2] and float(r[2])) for r in found] == [("a", "FIRST", 50.0), ("b", "SECOND", None)]
