@@ -21,11 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.llm.word_cache import WordCache
 from shoal.tables import read_table
 
 SPACE = "▁"
-_CACHED_WORDS = 800_000
-_CACHED_LENGTH = 40
+_CACHED_PAIRS = 200_000
 
 
 class PieceModel:
@@ -68,7 +68,7 @@ class PieceModel:
         """Whether two pieces can stand next to each other."""
         known = self._fits.get((left, right))
         if known is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) > _CACHED_PAIRS:
                 self._fits.clear()
             known = self._fits[left, right] = self.merge(left + right) == [left, right]
         return known
@@ -142,7 +142,7 @@ class Codec:
     def __init__(self, model: bytes):
         self.model = PieceModel(model)
         self.encoder = StreamingEncoder(self.model)
-        self.known: dict[str, bytes] = {}
+        self.cache = WordCache()
 
     def _ids(self, pieces: list[str]) -> list[int]:
         ids, byte_ids = self.model.ids, self.model.byte_ids
@@ -154,8 +154,7 @@ class Codec:
 
     def _encode_word(self, word: str) -> bytes:
         ids = np.array(self._ids(self.encoder.feed(word) + self.encoder.finish()), dtype=np.int32).tobytes()
-        if len(word) <= _CACHED_LENGTH and len(self.known) < _CACHED_WORDS:  # frequent words come early and stay
-            self.known[word] = ids
+        self.cache.add(word, ids)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -164,7 +163,7 @@ class Codec:
             return np.zeros(0, dtype=np.int32)
         text = " " + text.replace(SPACE, " ")
         words = self.model.words.findall(text) if self.model.word_bound else [text]
-        known, encode = self.known.get, self._encode_word
+        known, encode = self.cache.known.get, self._encode_word
         return np.frombuffer(b"".join([known(w) or encode(w) for w in words]), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoal.llm import perfect_hash
+from shoal.llm.word_cache import WordCache
 from shoal.session import run_folder
 from shoal.tables import read_table
 
 END_ID = 1
 #: Stands for a NULL key.
 NULL_KEY = -(2**63)
-_CACHED_WORDS = 800_000
 _MANIFEST = "shard string, first_key long, last_key long, n_documents long, n_tokens long, bytes_per_id int"
 #: White space that separates words for every tokenizer handled here.
+_MARK = "|"
 _WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 
 
@@ -44,19 +45,33 @@ class WordTokenizer:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
+        self.cache = WordCache()
+        self.mark_id, = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+
+    def _encode_apart(self, words: list[str], id_type: np.dtype) -> dict[str, bytes]:
+        """Ids of each word. Many words go through the tokenizer as one text, with a mark between them."""
+        found = {}
+        plain = [w for w in words if _MARK not in w]
+        runs = [plain[i:i + 200] for i in range(0, len(plain), 200)] + [[w] for w in words if _MARK in w]
+        texts = [f" {_MARK} ".join(run) for run in runs]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype=id_type)
+            ends = np.append(np.flatnonzero(ids == self.mark_id) if len(run) > 1 else [], len(ids)).astype(int) * id_type.itemsize
+            data, start = ids.tobytes(), 0
+            for word, end in zip(run, ends.tolist(), strict=True):
+                found[word] = data[start:end]
+                start = end + id_type.itemsize
+        return found
 
     def encode(self, texts: list[str], id_type: np.dtype) -> list[bytes]:
         words = [_WORDS.findall(t) for t in texts]
-        known = self.known
+        known = self.cache.known
         fresh = list({w for own in words for w in own if w not in known})
-        found = dict(zip(fresh, (np.array(e.ids, dtype=id_type).tobytes()
-                                 for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
-        if len(known) + len(found) <= _CACHED_WORDS:
-            known.update(found)
-            found = known
-            return [b"".join([known[w] for w in own]) for own in words]
-        return [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
+        found = self._encode_apart(fresh, id_type)
+        encoded = [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
+        for word, ids in found.items():
+            self.cache.add(word, ids)
+        return encoded
 
 
 @functools.lru_cache(maxsize=1)

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.llm.word_cache import WordCache
 from shoal.tables import read_table
 
 #: Labelled texts used for fitting, however many there are.
@@ -35,7 +36,6 @@ _COMMON_WORDS = 300
 #: Expected share of words in the toxic dictionary that are there by chance.
 _FALSE_WORDS = 0.01
 _MOST_HITS = 3
-_CACHED_WORDS = 500_000
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -64,20 +64,19 @@ class ToxicityModel:
         self._toxic, self._ordinary = _compressor(self.toxic_text + self.ordinary_text), _compressor(self.ordinary_text)
         # What a window costs that a dictionary holds whole.
         self._least = len(self._ordinary.compress(_LEAD + b" the " + _TAIL))
-        self._gains: dict[str, float] = {}
+        self._gains = WordCache(24_000_000)
 
     def __reduce__(self):
         return _shared_model, (self.toxic_text, self.ordinary_text, self.threshold, self.scores)
 
     def gain(self, word: str) -> float:
         """What the toxic dictionary saves on a window, as a share of the most that can be saved."""
-        known = self._gains.get(word)
+        known = self._gains.known.get(word)
         if known is None:
             window = f" {word} ".encode()
             ordinary, toxic = (len(c.compress(_LEAD + window + _TAIL)) for c in (self._ordinary, self._toxic))
             known = (ordinary - toxic) / max(2, ordinary - self._least)
-            if len(self._gains) < _CACHED_WORDS:
-                self._gains[word] = known
+            self._gains.add(word, known)
         return known
 
     def hits(self, text: str | None) -> int:
