@@ -133,10 +133,9 @@ def link_near_words(words: DataFrame, least_letters: int = LEAST_LETTERS, most_w
         backwards = group["end"].iat[0] > group["begin"].iat[0]
         found = near_pairs(minimal_automaton(sorted(w[::-1] if backwards else w for w in group["word"])))
         pairs = [(a[::-1], b[::-1]) if backwards else (a, b) for a, b in found]
-        return pd.DataFrame(pairs, columns=["word", "near"], dtype=object)
+        return pd.DataFrame(pairs + [(b, a) for a, b in pairs], columns=["word", "near"], dtype=object)
 
-    pairs = parts.groupBy("key", "begin", "end").applyInPandas(compose, "word string, near string")
-    return pairs.union(pairs.select("near", "word")).distinct()
+    return parts.groupBy("key", "begin", "end").applyInPandas(compose, "word string, near string").distinct()
 
 
 def group_variants(words: DataFrame, least_letters: int = LEAST_LETTERS, most_words: int = MOST_WORDS) -> DataFrame:
