@@ -28,8 +28,8 @@ from shoal.llm.piece_lattice import PieceLattice, starting_weights, vocabulary
 from shoal.session import cut_lineage
 from shoal.tables import read_table
 
-#: Words with at least this part of all tokens are scored where the text is read: 20,000 at most.
-COMMON_SHARE = 20_000
+#: Words with at least this part of all tokens are scored where the text is read: as many words at most.
+COMMON_SHARE = 250_000
 #: Languages with a smaller part of the training tokens than one in so many share one class.
 CLASS_SHARE = 50
 #: Rounds in which piece weights are fitted to the corpus.

@@ -14,7 +14,7 @@ import sentencepiece
 
 SPACE = "▁"
 _CODE_POINTS = 0x110000
-_CELLS = 200_000
+_CELLS = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,7 +48,8 @@ class PieceLattice:
         self.longest = max(map(len, pieces))
         keys = np.zeros(len(pieces), dtype=np.uint64)
         for i, piece in enumerate(pieces):
-            keys[i] = self._extend(np.zeros(1, np.uint64), np.array([[ord(c) for c in piece]], dtype=np.uint64))[0]
+            for code in piece:
+                keys[i:i + 1] = self._extend(keys[i:i + 1], np.uint64(ord(code)))
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
         if len(np.unique(keys)) != len(keys):
@@ -58,37 +59,38 @@ class PieceLattice:
 
     @staticmethod
     def _extend(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        for column in codes.T:
-            keys = (keys + column + np.uint64(1)) * _MIX
-            keys ^= keys >> np.uint64(29)
-        return keys
+        keys = (keys + codes + np.uint64(1)) * _MIX
+        return keys ^ (keys >> np.uint64(29))
 
     def _batches(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of words of one length, and their code points after the mark of a word's start."""
-        lengths = np.array([len(w) for w in words])
+        """Places of words of one length, and their arcs.
+
+        ``arcs[last, length - 1]`` has, for each word, the number of the piece of that length whose
+        last character is at ``last``. Where there is none it is one more than all numbers.
+        """
+        lengths = np.array([len(w) for w in words], dtype=int)
         order = np.argsort(lengths, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            step = max(1, _CELLS // (lengths[group[0]] + 1))
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if words else ():
+            width = lengths[group[0]] + 1
+            step = max(1, _CELLS // width)
             for at in range(0, len(group), step):
                 part = group[at:at + step]
-                text = "".join(SPACE + words[i] for i in part)
-                yield part, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(len(part), -1)
+                text = "".join(SPACE + words[i] for i in part).encode("utf-32-le", "surrogatepass")
+                yield part, self._arcs(np.frombuffer(text, dtype=np.uint32).reshape(len(part), width).T.astype(np.uint64))
 
     def _arcs(self, codes: np.ndarray) -> np.ndarray:
-        """Piece number of the arc of each length that ends at each position; -1 where there is none."""
-        n, width = codes.shape
+        width, n = codes.shape
         longest = min(self.longest, width)
-        arcs = np.full((n, width, longest), -1, dtype=np.int32)
-        keys, codes = np.zeros((n, width), dtype=np.uint64), codes.astype(np.uint64)
+        arcs = np.full((width, longest, n), len(self._keys) + 1, dtype=np.int32)
+        arcs[:, 0] -= 1  # a character that is no piece
+        keys = np.zeros((width, n), dtype=np.uint64)
         for length in range(1, longest + 1):
-            # keys[:, start] covers the ``length`` characters from ``start``
-            last = codes[:, length - 1:]
-            keys = self._extend(keys[:, :last.shape[1]].reshape(-1), last.reshape(-1, 1)).reshape(last.shape)
-            row, end = np.nonzero(self._begins[keys >> np.uint64(44)])
-            found = keys[row, end]
+            keys = self._extend(keys[:width - length + 1], codes[length - 1:])  # of the characters from each place
+            start, word = np.nonzero(self._begins[keys >> np.uint64(44)])
+            found = keys[start, word]
             at = np.minimum(np.searchsorted(self._keys, found), len(self._keys) - 1)
-            arcs[row, end + length - 1, length - 1] = np.where(self._keys[at] == found, self._order[at], -1)
-        arcs[:, :, 0] = np.where(arcs[:, :, 0] < 0, len(self._keys), arcs[:, :, 0])
+            is_piece = self._keys[at] == found
+            arcs[start[is_piece] + length - 1, length - 1, word[is_piece]] = self._order[at[is_piece]]
         return arcs
 
     @staticmethod
@@ -97,44 +99,39 @@ class PieceLattice:
 
     @staticmethod
     def _forward(costs: np.ndarray) -> np.ndarray:
-        """Log probability of all paths to each position; columns before the first are padding."""
-        n, width, longest = costs.shape
-        reach = np.full((n, longest + width), -np.inf)
-        reach[:, longest - 1] = 0
-        for end in range(width):
-            paths = reach[:, end:end + longest][:, ::-1] + costs[:, end]
-            most = paths.max(axis=1)
-            reach[:, longest + end] = most + np.log(np.exp(paths - most[:, None]).sum(axis=1))
+        """Log probability of all paths to each boundary, for each word."""
+        width, longest, n = costs.shape
+        reach = np.zeros((width + 1, n))
+        for last in range(width):
+            m = min(longest, last + 1)
+            paths = costs[last, :m] + reach[last + 1 - m:last + 1][::-1]
+            most = paths.max(axis=0)
+            reach[last + 1] = most + np.log(np.exp(paths - most).sum(axis=0))
         return reach
 
     def log_probabilities(self, words: list[str], weights: list[np.ndarray]) -> np.ndarray:
         """Natural logarithm of each word's probability over all segmentations, a column for each of ``weights``."""
         out = np.zeros((len(words), len(weights)))
-        for part, codes in self._batches(words) if words else ():
-            arcs = self._arcs(codes)
+        for part, arcs in self._batches(words):
             for k, own in enumerate(weights):
-                out[part, k] = self._forward(self._costs(arcs, own))[:, -1]
+                out[part, k] = self._forward(self._costs(arcs, own))[-1]
         return out
 
     def expected_counts(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """How often each piece is used in ``words``, weighted by the probability of each segmentation."""
-        counts = np.zeros(len(weights))
-        for _, codes in self._batches(words) if words else ():
-            arcs = self._arcs(codes)
+        counts = np.zeros(len(weights) + 1)
+        for _, arcs in self._batches(words):
             costs = self._costs(arcs, weights)
-            n, width, longest = costs.shape
+            width, longest, n = costs.shape
             reach = self._forward(costs)
-            rest = np.full((n, width + longest), -np.inf)
-            rest[:, width - 1] = 0  # rest[:, end]: all paths from behind position ``end`` to the word's end
-            steps = np.arange(longest)
-            for end in range(width - 2, -1, -1):
-                ends = end + 1 + steps
-                cost = np.where(ends < width, costs[:, np.minimum(ends, width - 1), steps], -np.inf)
-                paths = cost + rest[:, ends]
-                most = paths.max(axis=1)
-                rest[:, end] = most + np.log(np.exp(paths - most[:, None]).sum(axis=1))
-            for length in range(1, longest + 1):
-                share = np.exp(reach[:, longest - length:longest - length + width] + costs[:, :, length - 1] + rest[:, :width] - reach[:, -1:])
-                used = arcs[:, :, length - 1] >= 0
-                counts += np.bincount(arcs[:, :, length - 1][used], share[used], minlength=len(counts))
-        return counts
+            rest = np.zeros((width + 1, n))  # of all paths from each boundary to the word's end
+            for start in range(width - 1, -1, -1):
+                steps = np.arange(min(longest, width - start))
+                paths = costs[start + steps, steps] + rest[start + 1 + steps]
+                most = paths.max(axis=0)
+                shares = np.exp(paths - most)
+                whole = shares.sum(axis=0)
+                rest[start] = most + np.log(whole)
+                shares *= np.exp(reach[start] + most - reach[-1])
+                counts += np.bincount(arcs[start + steps, steps].ravel(), shares.ravel(), minlength=len(counts))
+        return counts[:-1]
