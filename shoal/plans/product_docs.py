@@ -2,7 +2,9 @@
 
 The collection is ``product_docs(doc_id, doc)`` with ``doc`` a JSON object whose ``_id`` equals
 ``doc_id``. Documents are parsed once into ``VARIANT`` values; every filter is a column
-expression from ``shoal.functions.documents``, evaluated inside the scan's stage.
+expression from ``shoal.functions.documents``, evaluated inside the scan's stage. The ``find``
+functions take any documents; on a table from ``store_documents`` they skip the files and row groups
+that cannot match (see ``shoal.sources.search_columns``).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions import documents as d
 from shoal.sources.documents import parse_documents
+from shoal.sources.search_columns import frequent_fields, may_have_text, may_reach, with_search_columns
 from shoal.sources.sinks import replace_tables
 from shoal.tables import read_table
 
@@ -26,12 +29,12 @@ def product_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_documents(spark: SparkSession, root: str, table: str, rejects_table: str) -> DataFrame:
-    """Parse the collection once and store it as ``table(_id, doc VARIANT)``, with lines that are not
-    JSON objects in ``rejects_table``; returns the stored documents. Later finds read the parsed
-    values instead of parsing text again."""
+    """Parse the collection once and store it as ``table(_id, doc VARIANT, ...)`` with search columns
+    for its frequent fields, and lines that are not JSON objects in ``rejects_table``; returns the
+    stored documents. Later finds read the parsed values instead of parsing text again."""
     raw = read_table(spark, root, "product_docs")
     docs, rejects = parse_documents(raw.select(F.col("doc").alias("value")))
-    replace_tables(spark, {table: docs, rejects_table: rejects})
+    replace_tables(spark, {table: with_search_columns(docs, frequent_fields(docs)), rejects_table: rejects})
     return spark.table(table)
 
 
@@ -48,7 +51,7 @@ def find_equal(docs: DataFrame, equals: dict[str, str], fields: Sequence[str],
     as JSON text."""
     cond = F.lit(True)
     for name, value in equals.items():
-        cond = cond & d.field_equals(F.col("doc"), name, value)
+        cond = cond & may_have_text(docs, name, [value]) & d.field_equals(F.col("doc"), name, value)
     return docs.where(cond).select("_id", *[d.field_text(F.col("doc"), f).alias(f) for f in fields],
                                    *[d.field_json(F.col("doc"), f).alias(f) for f in json_fields])
 
@@ -59,20 +62,27 @@ def doc_find_equal(spark: SparkSession, root: str) -> DataFrame:
                       ["code", "creator", "product_name"], ["brands"])
 
 
+def find_at_least(docs: DataFrame, name: str, bound: float) -> DataFrame:
+    """Documents whose field ``name`` is a number of at least ``bound``: _id, code, product_name."""
+    doc = F.col("doc")
+    return docs.where(may_reach(docs, name, bound) & d.field_at_least(doc, name, bound)).select(
+        "_id", d.field_text(doc, "code").alias("code"), d.field_text(doc, "product_name").alias("product_name"))
+
+
 def doc_find_range(spark: SparkSession, root: str, since: int = 1601856000) -> DataFrame:
     """Documents whose numeric ``last_modified_t`` is at least ``since``: _id, code, product_name."""
-    docs = product_documents(spark, root)
-    return docs.where(d.field_at_least(F.col("doc"), "last_modified_t", since)).select(
-        "_id", d.field_text(F.col("doc"), "code").alias("code"),
-        d.field_text(F.col("doc"), "product_name").alias("product_name"))
+    return find_at_least(product_documents(spark, root), "last_modified_t", since)
+
+
+def find_brands(docs: DataFrame, brands: Sequence[str]) -> DataFrame:
+    """Documents whose brand is one of ``brands`` (case-sensitive)."""
+    return docs.where(may_have_text(docs, "brands", brands) & d.field_in(F.col("doc"), "brands", list(brands)))
 
 
 def doc_find_present(spark: SparkSession, root: str, brand: str = "Alpenhof") -> DataFrame:
     """Documents of ``brand`` whose product name is present and not null, sorted by name."""
-    docs = product_documents(spark, root)
     doc = F.col("doc")
-    cond = d.field_equals(doc, "brands", brand) & d.field_present(doc, "product_name")
-    return docs.where(cond).select(
+    return find_brands(product_documents(spark, root), [brand]).where(d.field_present(doc, "product_name")).select(
         "_id", d.field_text(doc, "creator").alias("creator"), d.field_text(doc, "product_name").alias("product_name"),
         d.field_json(doc, "brands").alias("brands")).orderBy(F.asc_nulls_last("product_name"), F.asc("_id"))
 
@@ -81,9 +91,8 @@ def doc_find_in(spark: SparkSession, root: str,
                 brands: Sequence[str] = ("Brixwell", "brixwell", "Kestrel", "Ölmann"), k: int = 5) -> DataFrame:
     """The first ``k`` documents by product name (missing last, ties by _id) whose brand is one of
     ``brands`` (case-sensitive)."""
-    docs = product_documents(spark, root)
     doc = F.col("doc")
-    return docs.where(d.field_in(doc, "brands", list(brands))).select(
+    return find_brands(product_documents(spark, root), brands).select(
         "_id", d.field_text(doc, "product_name").alias("product_name"), d.field_json(doc, "brands").alias("brands")
     ).orderBy(F.asc_nulls_last("product_name"), F.asc("_id")).limit(k)
 

@@ -15,6 +15,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Long texts make large batches for Python workers, which hold several copies of one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
