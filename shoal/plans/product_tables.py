@@ -35,6 +35,22 @@ def _seconds(value: Column) -> Column:
     return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds.cast("decimal(18,6)"))
 
 
+def _number_as_written(line: Column, name: str) -> Column:
+    """The spelling of a number in a top-level field, since parsing turns 1.50 into 1.5.
+
+    All other texts are taken out of the line first; the brackets left then tell how deep a field is.
+    """
+    bare = F.regexp_replace(F.regexp_replace(line, r"\\.", "_"), rf'("{name}"\s*:)|"[^"]*"', "$1")
+    tokens = F.regexp_extract_all(bare, F.lit(rf'[\[\]{{}}]|"{name}"\s*:\s*-?[0-9][0-9.eE+-]*'), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("field"))
+
+    def step(at: Column, token: Column) -> Column:
+        deeper = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct((at["depth"] + deeper).alias("depth"), F.when((at["depth"] == 1) & (deeper == 0), token).otherwise(at["field"]).alias("field"))
+
+    return F.regexp_extract(F.aggregate(tokens, start, step)["field"], r":\s*(.*)", 1)
+
+
 def product_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """``products``, one link table for each of ``LISTS``, and ``product_rejects`` (documents that
     are not JSON objects), from ``raw(doc_id, doc)``.
@@ -49,10 +65,7 @@ def product_tables(raw: DataFrame) -> dict[str, DataFrame]:
     def scalar(name: str) -> Column:
         value = d.field(doc, name)
         text = F.try_variant_get(value, "$", "string")
-        # Parsing turns 1.50 into 1.5, so a number's spelling is taken from the line.
-        spellings = F.regexp_extract_all("line", F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-        same = F.filter(spellings, lambda s: s.try_cast("double") == F.try_variant_get(value, "$", "double"))
-        return F.when(d.is_text(value), text).when(d.is_number(value), F.coalesce(F.get(same, 0), text)).alias(name)
+        return F.when(d.is_text(value), text).when(d.is_number(value), F.coalesce(_number_as_written(F.col("line"), name), text)).alias(name)
 
     def number(name: str) -> Column:
         value = d.field(doc, f"nutriments.{name}")

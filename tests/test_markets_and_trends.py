@@ -69,6 +69,14 @@ def test_every_census_rule_selects_its_line_and_broken_rules_are_reported(spark,
     assert census_rules.misfit_rules(lines, loose).where("lines > 1").count() == 5
 
 
+def test_numbers_keep_the_spelling_of_their_own_field(spark):
+    docs = [("nested", '{"n":{"code":1.50},"code":1.5,"m":[{"code":1.500}]}'), ("text", r'{"a":"} \" \"code\":1.50","code":15e-1}'),
+            ("value", '{"b":"code","product_name": -0.10 ,"code":[1.50]}'), ("long", '{"code":12345678901234567890.0}')]
+    rows = product_tables.product_tables(spark.createDataFrame(docs, "doc_id string, doc string"))["products"].collect()
+    assert {r["doc_id"]: (r["code"], r["product_name"]) for r in rows} == {
+        "nested": ("1.5", None), "text": ("15e-1", None), "value": (None, "-0.10"), "long": ("12345678901234567890.0", None)}
+
+
 def test_product_tables_from_fields_of_any_type(spark):
     # Product documents made up for this test.
     docs = [("a", '{"code": 1.50, "brands": "X, Y,,X", "last_modified_t": "60", "nutriments": {"energy_100g": "9"}}'),
