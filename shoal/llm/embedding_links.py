@@ -23,6 +23,8 @@ from shoal.tables import read_table
 SHARD_VECTORS = 200_000
 AUDITED_SEARCHES = 1000
 _AUDIT_BATCH = 64
+#: Random arrangements in which vectors with links are looked for, and neighbours compared in each.
+_AUDIT_TABLES, _AUDIT_NEIGHBOURS = 8, 4
 TARGET_RECALL = 0.995
 #: Single precision decides which vectors are verified in double precision.
 _SLACK = 1e-5
@@ -43,10 +45,32 @@ class _Shard:
         self.parent = np.arange(len(ids))
         self.beam = self._audited_beam()
 
+    def _likely_linked(self, single: np.ndarray) -> np.ndarray:
+        """Members that lie on the same side of random planes as a vector they link to, in random order."""
+        rng, found = np.random.default_rng(7), np.zeros(len(single), dtype=bool)
+        bits = min(16, max(1, len(single).bit_length() - 3))
+        for _ in range(_AUDIT_TABLES):
+            sides = single @ rng.normal(size=(single.shape[1], bits)).astype(np.float32) > 0
+            code = sides @ (1 << np.arange(bits))
+            order = np.lexsort((rng.random(len(code)), code))
+            for step in range(1, min(_AUDIT_NEIGHBOURS + 1, len(order))):
+                one, other = order[:-step], order[step:]
+                together = code[one] == code[other]
+                one, other = one[together], other[together]
+                near = np.einsum("ij,ij->i", single[one], single[other]) >= self.threshold
+                found[one[near]] = found[other[near]] = True
+        return rng.permutation(np.flatnonzero(found))
+
     def _linked_sample(self) -> list[tuple[int, np.ndarray]]:
-        """Vectors drawn until enough have links, or all are drawn, each with the vectors it links to."""
+        """Up to ``AUDITED_SEARCHES`` vectors that have links, each with all vectors it links to.
+
+        Likely ones are compared with the whole shard first, then as many random ones, so the work
+        grows with the shard and not with its square.
+        """
         single, linked = self.vectors.astype(np.float32), []
-        order = np.random.default_rng(7).permutation(len(self.ids))
+        likely = self._likely_linked(single)[:AUDITED_SEARCHES]
+        others = np.setdiff1d(np.arange(len(single)), likely)
+        order = np.concatenate([likely, np.random.default_rng(7).permutation(others)[:AUDITED_SEARCHES - len(likely)]])
         for at in range(0, len(order), _AUDIT_BATCH):
             drawn = order[at:at + _AUDIT_BATCH]
             for i, near in zip(drawn, single[drawn] @ single.T >= self.threshold - _SLACK):
@@ -55,8 +79,6 @@ class _Shard:
                 others = others[self.vectors[others] @ self.vectors[i] >= self.threshold]
                 if len(others):
                     linked.append((i, others))
-            if len(linked) >= AUDITED_SEARCHES:
-                break
         return linked
 
     def _audited_beam(self) -> int:
