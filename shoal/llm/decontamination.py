@@ -32,6 +32,8 @@ MIN_COSINE_SHARE = 0.5
 #: Shares of a passage's words found in order: enough alone, and enough if the answer is there too.
 COPIED, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 5
+#: Shorter items are phrases that any text may hold.
+LEAST_WORDS = 5
 _CHUNK_BLOCKS = 200
 _WORD = re.compile(r"\w+")
 _ASCII_GAPS = {c: " " for c in range(128) if not _WORD.match(chr(c))}
@@ -73,7 +75,17 @@ class Passage:
         self.masks, self.answer_masks = position_masks(self.words), position_masks(self.answer)
 
     def overlap(self, words: list[str]) -> float:
-        """The share of the passage found in ``words``, or 0 if that is not enough for a match."""
+        """The share of the passage found close together in ``words``, or 0 if that is not enough for a match.
+
+        The words found lie in a run of at most one and a half times the passage's length, so that
+        a short passage does not match words scattered over a long stretch.
+        """
+        reach = len(self.words) + len(self.words) // 2
+        if len(words) <= reach or not self._share(words):
+            return self._share(words)
+        return max(self._share(words[at:at + reach]) for at, word in enumerate(words) if word in self.masks)
+
+    def _share(self, words: list[str]) -> float:
         share = common_subsequence(self.masks, len(self.words), words) / len(self.words)
         if share >= COPIED:
             return share
@@ -85,7 +97,7 @@ def cut_passages(item: int, text: str | None) -> list[Passage]:
     """Passages of at most ``PASSAGE_WORDS`` words that together cover the text."""
     words = words_of(text)
     starts = [*range(0, max(1, len(words) - PASSAGE_WORDS), PASSAGE_WORDS), max(0, len(words) - PASSAGE_WORDS)]
-    return [Passage(item, words[s:s + PASSAGE_WORDS], words[-ANSWER_WORDS:]) for s in sorted(set(starts))] if words else []
+    return [Passage(item, words[s:s + PASSAGE_WORDS], words[-ANSWER_WORDS:]) for s in sorted(set(starts))] if len(words) >= LEAST_WORDS else []
 
 
 def document_frequencies(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
@@ -228,9 +240,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """``<id>, item_id, cosine, overlap`` for each benchmark item found in each row of ``docs``.
 
     ``benchmark`` has ``item_id`` (integer) and ``text``; it is the query set and is searched for in
-    blocks. ``overlap`` is the largest share of one of the item's passages found in order. Items and
-    documents without words match nothing, nor do items with a NULL id. Repeated documents are each
-    reported; other columns are ignored.
+    blocks. ``overlap`` is the largest share of one of the item's passages found in order and close
+    together. Items of fewer than ``LEAST_WORDS`` words match nothing, nor do documents without words
+    and items with a NULL id. Repeated documents are each reported; other columns are ignored.
+
+    Each block of ``ITEMS_AT_A_TIME`` items reads the documents twice, once to weigh words and once
+    to search, and compares every stretch with all passages of the block.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()

@@ -237,11 +237,12 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, text_column: str
     of ``docs`` named like an added one are replaced.
     """
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    keyed = docs.drop("n_bytes", "removed", "kept").withColumn("text_key", F.unhex(F.md5(data))).withColumn("text_bytes", data)
-    texts = keyed.select(F.col("text_key").alias("key"), F.col("text_bytes").alias("text")).where(F.octet_length("text") >= length)
+    text_key = F.unhex(F.md5(data))
+    texts = docs.select(text_key.alias("key"), data.alias("text")).where(F.octet_length("text") >= length)
     copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.first(F.octet_length("text").cast("long")).alias("stop")).where("n > 1")
     spans = repeated_spans(texts, length).union(copies.select("key", F.lit(0).cast("long"), "stop"))
     per_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    keyed = docs.select(F.struct("*").alias("row"), text_key.alias("text_key"))
     joined = keyed.join(per_text, F.col("text_key") == F.col("key"), "left")
 
     @F.pandas_udf(f"struct<removed:{_SPANS},kept:binary>")
@@ -259,9 +260,9 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, text_column: str
             out.append((runs, b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
-    cut_text = joined.withColumn("cut", cut("text_bytes", "spans"))
-    kept_columns = [c for c in docs.columns if c not in ("n_bytes", "removed", "kept")]
-    return cut_text.select(*kept_columns, F.octet_length("text_bytes").cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
+    data = F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_bytes", "removed", "kept")]
+    return joined.withColumn("cut", cut(data, "spans")).select(*own, F.octet_length(data).cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
 
 
 def deduplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -62,8 +62,8 @@ def place(docs: DataFrame, shards: list[str], key_column: str = "doc_id", size:
     table = fill_lookup_table(shards, size)
     lookup = docs.sparkSession.createDataFrame(
         [(slot, shards[shard]) for slot, shard in enumerate(table.tolist())], "shard_slot int, shard string")
-    return (docs.drop("shard").withColumn("shard_slot", slot_of(F.col(key_column), size))
-            .join(F.broadcast(lookup), "shard_slot").drop("shard_slot"))
+    joined = docs.alias("doc").join(F.broadcast(lookup).alias("lookup"), slot_of(F.col(f"doc.`{key_column}`"), size) == F.col("lookup.shard_slot"))
+    return joined.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c != "shard"], "lookup.shard")
 
 
 def write_shards(docs: DataFrame, shards: list[str], path: str, key_column: str = "doc_id") -> None:

@@ -89,11 +89,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url",
     judged = cut_lineage(judged)
     added = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c not in added or c == url_column]
-    joined = pages.select(*kept).join(judged, F.col(url_column) == F.col("judged_url"), "left")
+    url = F.col(f"page.`{url_column}`")
+    joined = pages.select(*kept).alias("page").join(judged.alias("judged"), url == F.col("judged.judged_url"), "left")
     return joined.select(
-        *[c for c in kept if c not in added], url_host(F.col(url_column)).alias("host"),
-        url_path(F.col(url_column)).alias("path"), F.col("winner.rule").alias("rule"),
-        F.coalesce("winner.verdict", F.lit(default_verdict)).alias("verdict"))
+        *[F.col(f"page.`{c}`") for c in kept if c not in added], url_host(url).alias("host"), url_path(url).alias("path"),
+        F.col("judged.winner.rule").alias("rule"), F.coalesce("judged.winner.verdict", F.lit(default_verdict)).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, root: str) -> DataFrame:

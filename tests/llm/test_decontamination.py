@@ -65,3 +65,11 @@ def test_copies_are_found_in_benchmarks_larger_than_the_latent_space(spark):
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
     assert {(i, i) for i, _ in items} <= found
+
+
+def test_short_items_match_only_words_that_stand_together(spark):
+    scattered = "who filler filler once filler filler filler wrote filler filler filler the filler filler long filler filler filler poem " * 3
+    docs = [(1, scattered), (2, "tell me who once wrote the long poem please"), (3, "what filler " * 9 + "is filler " * 9), (4, "what is it")]
+    benchmark = spark.createDataFrame([(1, "Who once wrote the long poem?"), (2, "what is")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 1)]

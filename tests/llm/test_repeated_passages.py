@@ -56,3 +56,11 @@ def test_matches_brute_force(spark, monkeypatch, length, compared):
     want = dict(enumerate(brute(texts, length)))
     assert [(i, got[i][:3], want[i][:3]) for i in want if got[i] != want[i]] == []
     assert remove_repeats(docs.limit(0), length).collect() == []
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["key", "spans", "text_bytes", "text_key", "cut", "row"]
+    docs = spark.createDataFrame([("abcdefgh", *names), ("xabcdefy", *names)], ", ".join(f"`{c}` string" for c in ["text", *names]))
+    rows = remove_repeats(docs, length=6).collect()
+    assert {bytes(r["kept"]) for r in rows} == {b"gh", b"xy"}
+    assert all(r[c] == c for r in rows for c in names)

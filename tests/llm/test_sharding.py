@@ -35,3 +35,8 @@ def test_every_row_is_placed_and_written_once(spark, tmp_path):
     assert collections.Counter((r["doc_id"], r["text"], r["shard"]) for r in stored) == \
         collections.Counter((r["doc_id"], r["text"], r["shard"]) for r in placed)
     assert place(docs.limit(0), ["a"]).collect() == []
+
+
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "s", "old")], "doc_id long, shard_slot string, shard string")
+    assert place(docs, ["a"]).first().asDict() == {"doc_id": 1, "shard_slot": "s", "shard": "a"}

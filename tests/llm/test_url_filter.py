@@ -37,3 +37,9 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://x.org/")], "page_id long, url string")
     assert judge_urls(pages, rules).collect()[0]["verdict"] == "allow"
     assert judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_columns_named_like_helpers_stay(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x", "w", "j")], "page_id long, url string, winner string, judged_url string")
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    assert tuple(judge_urls(pages, rules).first()) == (1, "http://a.org/x", "w", "j", "a.org", "/x", "org/", "allow")
