@@ -21,7 +21,8 @@ TOXIC_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, judged by a model fitted to ``labels``."""
     model = toxicity.fit_on(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, model).where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    scored = toxicity.score_texts(docs.select("text", F.struct("*").alias("doc")), model)
+    return scored.where(F.col("score") < TOXIC_SCORE).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     groups = simhash.near_duplicates(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.alias("doc").join(kept.alias("group"), F.col("doc.doc_id").eqNullSafe(F.col("group.kept_id")), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +41,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Characters of which a part was removed are replaced by U+FFFD. NULL texts stay NULL.
     """
     text = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))
-    cleaned = repeated_passages.remove_repeats(docs).withColumn("text", text)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    cleaned = repeated_passages.remove_repeats(docs.select("text", others))
+    return cleaned.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no item of ``benchmark`` was found."""
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     leaked = cut_lineage(leaks.select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return docs.alias("doc").join(leaked.alias("leak"), F.col("doc.doc_id").eqNullSafe(F.col("leak.leaked_id")), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
