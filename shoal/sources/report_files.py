@@ -3,7 +3,8 @@
 ``load_report_files`` reads every ``MM-DD-YYYY.csv`` file under a folder in a single pass:
 
 1. all lines are read as text with their file path and split offset;
-2. each file's header is the first line of its first split (an aggregate with one row per file);
+2. each file's header is the first line of its first split, stored with the file's name as one row
+   per file, so that nothing about a file is worked out again for each of its lines;
 3. the distinct headers - a handful of versions - decide, per version, which field position holds
    which column; every line is parsed once with a wide all-text CSV schema, and each output
    column picks its field by the line's header version;
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.text import identifier_safe
+from shoal.session import cut_lineage
 from shoal.sources.csv_files import READ_TEXT_OPTIONS, raw_lines
 from shoal.sources.periods import PERIODS, period_of
 
@@ -39,6 +41,15 @@ def _header_names(header: str) -> list[str]:
     return [identifier_safe(h.strip().strip('"').lower()) for h in header.split(",")]
 
 
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """``file_path, source_file, header, own_columns, _header_pos``, one row per file that has lines."""
+    starts = lines.where(F.col("block_start") == 0).groupBy("file_path").agg(F.min("_pos").alias("_pos"))
+    firsts = lines.select("_pos", F.col("line").alias("header")).join(F.broadcast(starts), "_pos")
+    return cut_lineage(firsts.select(
+        "file_path", F.regexp_extract("file_path", r"([^/]+)$", 1).alias("source_file"), "header",
+        F.size(F.split("header", ",")).alias("own_columns"), F.col("_pos").alias("_header_pos")))
+
+
 def load_report_files(spark: SparkSession, path: str,
                       types: Mapping[str, str] = REPORT_TYPES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(rows, versions, quarantine)``: all data lines of the report files under ``path`` as typed
@@ -46,32 +57,29 @@ def load_report_files(spark: SparkSession, path: str,
     row per header version with its file count; and as ``source_file, line`` the lines that hold
     values beyond their header's columns, which are not among the rows."""
     lines = raw_lines(spark, path)
-    firsts = (lines.where(F.col("block_start") == 0).groupBy("file_path")
-              .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_header_pos")))
-    versions = firsts.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
+    files = _file_headers(lines)
+    versions = files.groupBy("header").agg(F.count(F.lit(1)).alias("files"))
     headers = [r["header"] for r in versions.select("header").collect()]
     names_per = {h: _header_names(h) for h in headers}
     width = max((len(n) for n in names_per.values()), default=1)
     wide = ", ".join(f"c{i} string" for i in range(width + 1))
-    data = (lines.join(firsts, "file_path")
-            .where(~((F.col("block_start") == 0) & (F.col("_pos") == F.col("_header_pos")))))
+    data = lines.join(F.broadcast(files), "file_path").where("_pos != _header_pos")
     fields = F.from_csv(F.col("line"), wide, {**READ_TEXT_OPTIONS, "mode": "PERMISSIVE"})
-    source_file = F.regexp_extract("file_path", r"([^/]+)$", 1).alias("source_file")
-    own_columns = F.size(F.split("header", ","))
-    beyond = F.coalesce(*[F.when(own_columns <= i, F.col(f"f.c{i}")) for i in range(width + 1)])
-    fields_of = data.select("file_path", "header", "line", fields.alias("f")).withColumn("beyond", beyond)
-    quarantine = fields_of.where("beyond IS NOT NULL").select(source_file, "line")
-    parsed = fields_of.where("beyond IS NULL")
+    # Through inline() the fields are columns of their own; fields of a struct would each parse the line again.
+    fields_of = data.select("source_file", "header", "own_columns", "line", F.inline(F.array(fields)))
+    beyond = F.coalesce(*[F.when(F.col("own_columns") <= i, F.col(f"c{i}")) for i in range(width + 1)])
+    quarantine = fields_of.where(beyond.isNotNull()).select("source_file", "line")
+    parsed = fields_of.where(beyond.isNull())
     columns = sorted({c for n in names_per.values() for c in n})
     out = {}
     for col in columns:
         expr = None
         for h, names in names_per.items():
             if col in names:
-                pick = F.col(f"f.c{names.index(col)}")
+                pick = F.col(f"c{names.index(col)}")
                 expr = F.when(F.col("header") == h, pick) if expr is None else expr.when(F.col("header") == h, pick)
         out[col] = expr.cast(types.get(col, "string"))
-    return parsed.select(source_file, *[e.alias(c) for c, e in out.items()]), versions, quarantine
+    return parsed.select("source_file", *[e.alias(c) for c, e in out.items()]), versions, quarantine
 
 
 def _fs(spark: SparkSession, path: str):

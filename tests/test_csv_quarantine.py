@@ -1,10 +1,12 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoal.sources.csv_files import load_declared
 from shoal.sources.csv_tables import append_tables, load_and_validate
+from shoal.sources.periods import period_of
 from shoal.sources.report_files import load_report_files
 
 
@@ -33,6 +35,18 @@ def test_report_lines_with_extra_values_are_quarantined(spark):
     assert sorted(r["line"] for r in quarantine.collect()) == ["7,Cuba,4,5", "Peru,2,3"]
 
 
+def test_each_line_is_parsed_once(spark):
+    folder = tempfile.mkdtemp(prefix="shoal-csv-")
+    _write(f"{folder}/01-22-2020.csv", "country_region,province_state,confirmed", "Peru,Lima,1")
+    _write(f"{folder}/03-22-2020.csv", "fips,country_region,confirmed", "7,Cuba,4")
+    rows, _, quarantine = load_report_files(spark, folder)
+    early = rows.where(period_of(F.col("source_file")) == "winter2020")
+    assert [tuple(r) for r in early.select("country_region", "province_state", "confirmed").collect()] == [("Peru", "Lima", 1)]
+    for df in (early, quarantine):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_csv") == 1 and "regexp_extract" not in plan
+
+
 def test_second_load_may_refer_to_stored_parents(spark):
     ids = StructType([StructField("id", StringType())])
     pair = StructType([StructField("app_id", StringType()), StructField("category_id", StringType())])
