@@ -27,7 +27,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     reached = Window.partitionBy("node").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
     while True:
         others = cores.select(F.col("node").alias("other"), F.col("core").alias("value"))
-        counted = (links.join(others, "other").join(cores, "node")
+        # Merge joins: a broadcast would send all values through the driver, twice in every round.
+        counted = (links.join(others.hint("merge"), "other").join(cores.hint("merge"), "node")
                    .groupBy("node", "neighbours", "core", F.least("value", "core").alias("value")).agg(F.count("*").alias("n")))
         ranked = counted.withColumn("h", F.least("value", F.sum("n").over(reached)))
         after = cut_lineage(ranked.groupBy("node", "neighbours", F.col("core").alias("before")).agg(F.max("h").alias("core")))

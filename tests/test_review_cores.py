@@ -4,9 +4,12 @@ import random
 
 import pytest
 
+from shoal.operators import cores
 from shoal.operators.cores import core_numbers
 from shoal.plans.review_cores import find_review_cores, reviewer_listing_pairs
+from shoal.session import cut_lineage
 from shoal.tables import read_table
+from tests.conftest import plan_text
 
 
 def peeled(edges):
@@ -33,6 +36,13 @@ def test_equal_to_peeling(spark, edges):
     assert {r["node"]: (r["neighbours"], r["core"]) for r in found} == peeled(edges)
 
 
+def test_rounds_send_no_values_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(cores, "cut_lineage", lambda df: plans.append(plan_text(df)) or cut_lineage(df))
+    core_numbers(spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "a long, b long"))
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_rental_graph(spark, sf0001):
     pairs = reviewer_listing_pairs(read_table(spark, sf0001, "rental_nodes"), read_table(spark, sf0001, "rental_edges"))
     found = find_review_cores(spark, sf0001).collect()
