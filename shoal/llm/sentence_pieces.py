@@ -13,7 +13,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,28 @@ class StreamingEncoder:
         self._restart("", [""], [0])
         return pieces
 
+    def words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each of ``words`` with its pieces, in alphabetical order.
+
+        What ends at a position depends only on the text before it, so the search goes on from the
+        beginning that a word shares with the one before.
+        """
+        most = 4 * self.model.longest
+        self._restart("", [""], [0])
+        for word in sorted(words):
+            if len(word) > most:
+                self._restart("", [""], [0])
+                yield word, self.feed(word) + self.finish()
+                continue
+            shared = min(len(word), len(self.text))
+            while word[:shared] != self.text[:shared]:
+                shared -= 1
+            del self.last[shared + 1:], self.start[shared + 1:]
+            self.text = word[:shared]
+            self._advance(word[shared:])
+            yield word, self._path(len(word))
+        self._restart("", [""], [0])
+
     def _advance(self, more: str) -> None:
         text = self.text = self.text + more
         ids, fits, fit, longest = self.model.ids, self.model._fits, self.model.fit, self.model.longest
@@ -149,22 +172,26 @@ class Codec:
         out = []
         for piece in pieces:
             found = ids.get(piece)
-            out += [found] if found is not None else [byte_ids[b] for b in piece.encode("utf-8", "replace")]
+            if found is not None:
+                out.append(found)
+            else:
+                out += [byte_ids[b] for b in piece.encode("utf-8", "replace")]
         return out
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = np.array(self._ids(self.encoder.feed(word) + self.encoder.finish()), dtype=np.int32).tobytes()
-        self.cache.add(word, ids)
-        return ids
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; a space is put before it, as the model expects. Empty texts have none."""
+        spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]
+        words = [self.model.words.findall(t) if self.model.word_bound else [t] if t else [] for t in spaced]
+        known = self.cache.known
+        fresh = {w for own in words for w in own if w not in known}
+        found = {word: array("i", self._ids(pieces)).tobytes() for word, pieces in self.encoder.words(fresh)}
+        encoded = [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
+        for word, ids in found.items():
+            self.cache.add(word, ids)
+        return [np.frombuffer(ids, dtype=np.int32) for ids in encoded]
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``; a space is put before it, as the model expects. Empty text has none."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        text = " " + text.replace(SPACE, " ")
-        words = self.model.words.findall(text) if self.model.word_bound else [text]
-        known, encode = self.cache.known.get, self._encode_word
-        return np.frombuffer(b"".join([known(w) or encode(w) for w in words]), dtype=np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         pieces = self.model.text
@@ -200,7 +227,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id"
 
     def run(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch.column(1).to_pylist()]
-        ids = [codec.encode(t) for t in texts]
+        ids = codec.encode_all(texts)
         exact = [codec.decode(i) == t for i, t in zip(ids, texts)]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))

@@ -38,6 +38,15 @@ def test_window_stays_small_and_boundaries_do_not_matter():
     assert CODEC._ids(pieces) == CODEC.encode(text[1:]).tolist() and widest < 200
 
 
+def test_shared_beginnings_are_searched_once(monkeypatch):
+    words = [" internationalize", "x" * 3000, " international", " inter", " internationals", " zebra", " 😀"]
+    encoder, searched, advance = StreamingEncoder(CODEC.model), [], StreamingEncoder._advance
+    monkeypatch.setattr(StreamingEncoder, "_advance", lambda self, more: searched.append(more) or advance(self, more))
+    found = dict(encoder.words(words))
+    assert sum(len(part) for part in searched if "inter" in part or part in ("national", "ize", "s")) == len(" internationalizes")
+    assert found == {w: encoder.feed(w) + encoder.finish() for w in words}
+
+
 def test_documents_round_trip(spark):
     rows = [*enumerate(TEXTS), (0, None), (None, "twice"), (None, "twice"), (99, "a▁b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS ids", "2 AS n_tokens")
