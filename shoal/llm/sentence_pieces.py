@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,34 @@ from shoal.llm.word_cache import WordCache
 from shoal.tables import read_table
 
 SPACE = "▁"
-_CACHED_PAIRS = 200_000
+_CACHED_PAIRS = 500_000
+#: A piece, its length, and for pieces met before it whether it can follow them.
+Ending = tuple[str, int, dict[str, bool]]
+
+
+class Beginning(dict):
+    """What one or more pieces begin with. Leads from each next character to the longer beginning.
+
+    ``shorter`` is the longest other beginning that this one ends with. ``ends`` are the pieces it
+    ends with, longest first, and last its last character, whether that is a piece or not.
+    """
+
+    __slots__ = ("shorter", "ends")
+
+
+def piece_beginnings(pieces: Iterable[str], ending: Callable[[str], Ending]) -> Beginning:
+    """The empty beginning, from which all others are reached (an Aho-Corasick automaton)."""
+    known = set(pieces)
+    texts = sorted({piece[:i] for piece in known for i in range(len(piece) + 1)}, key=len)
+    found = {text: Beginning() for text in texts}
+    empty = found[""]
+    empty.shorter, empty.ends = empty, ()
+    for text in texts[1:]:
+        beginning = found[text[:-1]][text[-1]] = found[text]
+        beginning.shorter = next(found[text[i:]] for i in range(1, len(text) + 1) if text[i:] in found)
+        shorter = beginning.shorter.ends or ((ending(text[-1]),) if len(text) > 1 else ())
+        beginning.ends = (ending(text), *shorter) if text in known or len(text) == 1 else shorter
+    return empty
 
 
 class PieceModel:
@@ -42,15 +68,26 @@ class PieceModel:
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs byte pieces, so that every text can be encoded")
         self.longest = max(map(len, self.ids))
+        self._endings: dict[str, Ending] = {}
+        self._pairs = 0
+        self.beginnings = piece_beginnings(self.ids, self.ending)
         self.text = [b""] * self.size
         for piece, i in self.ids.items():
             self.text[i] = piece.encode()
         for byte, i in self.byte_ids.items():
             self.text[i] = bytes([byte])
         # No piece has a space after another character, so words are encoded independently.
-        self.words = re.compile(r"\n| *[^ \n]+| +")
         self.word_bound = not any(" " in p.lstrip(" ") or "\n" in p for p in self.ids)
-        self._fits: dict[tuple[str, str], bool] = {}
+
+    def split(self, text: str) -> list[str]:
+        """The parts of a text that are encoded independently: line ends, and words with the spaces before them."""
+        if not self.word_bound:
+            return [text]
+        # The space mark, which the text no longer holds, goes to each place where it is cut.
+        text = text.replace(" ", SPACE + " ").replace("\n", f"{SPACE}\n{SPACE}")
+        while f" {SPACE} " in text:
+            text = text.replace(f" {SPACE} ", "  ")
+        return text.split(SPACE)
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours into pieces, best score first, leftmost of equals."""
@@ -65,14 +102,20 @@ class PieceModel:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def ending(self, piece: str) -> Ending:
+        return self._endings.setdefault(piece, (piece, len(piece), {}))
+
     def fit(self, left: str, right: str) -> bool:
         """Whether two pieces can stand next to each other."""
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) > _CACHED_PAIRS:
-                self._fits.clear()
-            known = self._fits[left, right] = self.merge(left + right) == [left, right]
-        return known
+        lefts = self.ending(right)[2]
+        if left not in lefts:
+            if self._pairs >= _CACHED_PAIRS:
+                for _, _, others in self._endings.values():
+                    others.clear()
+                self._pairs = 0
+            lefts[left] = self.merge(left + right) == [left, right]
+            self._pairs += 1
+        return lefts[left]
 
 
 class StreamingEncoder:
@@ -80,10 +123,10 @@ class StreamingEncoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self._restart("", [""], [0])
+        self._restart()
 
-    def _restart(self, text: str, last: list[str], start: list[int]) -> None:
-        self.text, self.last, self.start = text, last, start
+    def _restart(self) -> None:
+        self.text, self.last, self.begun = "", [""], [self.model.beginnings]
 
     def feed(self, text: str) -> list[str]:
         committed: list[str] = []
@@ -96,7 +139,7 @@ class StreamingEncoder:
 
     def finish(self) -> list[str]:
         pieces = self._path(len(self.text))
-        self._restart("", [""], [0])
+        self._restart()
         return pieces
 
     def words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
@@ -106,40 +149,43 @@ class StreamingEncoder:
         beginning that a word shares with the one before.
         """
         most = 4 * self.model.longest
-        self._restart("", [""], [0])
+        self._restart()
         for word in sorted(words):
             if len(word) > most:
-                self._restart("", [""], [0])
+                self._restart()
                 yield word, self.feed(word) + self.finish()
                 continue
             shared = min(len(word), len(self.text))
             while word[:shared] != self.text[:shared]:
                 shared -= 1
-            del self.last[shared + 1:], self.start[shared + 1:]
+            del self.last[shared + 1:], self.begun[shared + 1:]
             self.text = word[:shared]
             self._advance(word[shared:])
             yield word, self._path(len(word))
-        self._restart("", [""], [0])
+        self._restart()
 
     def _advance(self, more: str) -> None:
-        text = self.text = self.text + more
-        ids, fits, fit, longest = self.model.ids, self.model._fits, self.model.fit, self.model.longest
-        last, start = self.last, self.start
-        for end in range(len(last), len(text) + 1):
-            for begin in range(max(0, end - longest), end):
-                piece = text[begin:end]
-                if piece in ids or begin == end - 1:
-                    before = last[begin]
-                    if not before or fits.get((before, piece)) or fit(before, piece):
-                        last.append(piece)
-                        start.append(begin)
-                        break
+        self.text += more
+        fit, ending, empty = self.model.fit, self.model.ending, self.model.beginnings
+        last, begun = self.last, self.begun
+        beginning = begun[-1]
+        for end, char in enumerate(more, len(last)):
+            while char not in beginning and beginning is not empty:
+                beginning = beginning.shorter
+            beginning = beginning.get(char, empty)
+            for piece, length, lefts in beginning.ends or (ending(char),):
+                before = last[end - length]
+                fits = lefts.get(before) if before else True
+                if fits or fits is None and fit(before, piece):
+                    last.append(piece)
+                    begun.append(beginning)
+                    break
 
     def _path(self, end: int) -> list[str]:
         pieces = []
         while end > 0:
             pieces.append(self.last[end])
-            end = self.start[end]
+            end -= len(self.last[end])
         return pieces[::-1]
 
     def _commit(self) -> list[str]:
@@ -148,14 +194,13 @@ class StreamingEncoder:
         while len(open_ends) > 1:  # follow the furthest path back until all have met
             furthest = max(open_ends)
             open_ends.remove(furthest)
-            open_ends.add(self.start[furthest])
+            open_ends.add(furthest - len(self.last[furthest]))
         meeting = open_ends.pop()
         if meeting <= 0:
             return []
         pieces = self._path(meeting)
         # The piece before the boundary stays as context for the next one.
-        self._restart(self.text[meeting:], [self.last[meeting], *self.last[meeting + 1:]],
-                      [0, *(s - meeting for s in self.start[meeting + 1:])])
+        self.text, self.last, self.begun = self.text[meeting:], self.last[meeting:], self.begun[meeting:]
         return pieces
 
 
@@ -178,16 +223,13 @@ class Codec:
                 out += [byte_ids[b] for b in piece.encode("utf-8", "replace")]
         return out
 
+    def _find(self, words: Iterable[str]) -> dict[str, bytes]:
+        return {word: array("i", self._ids(pieces)).tobytes() for word, pieces in self.encoder.words(words)}
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; a space is put before it, as the model expects. Empty texts have none."""
         spaced = [" " + t.replace(SPACE, " ") if t else "" for t in texts]
-        words = [self.model.words.findall(t) if self.model.word_bound else [t] if t else [] for t in spaced]
-        known = self.cache.known
-        fresh = {w for own in words for w in own if w not in known}
-        found = {word: array("i", self._ids(pieces)).tobytes() for word, pieces in self.encoder.words(fresh)}
-        encoded = [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
-        for word, ids in found.items():
-            self.cache.add(word, ids)
+        encoded = self.cache.join([self.model.split(t) for t in spaced], self._find)
         return [np.frombuffer(ids, dtype=np.int32) for ids in encoded]
 
     def encode(self, text: str) -> np.ndarray:

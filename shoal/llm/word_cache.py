@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from typing import Any
 
 #: Rough size of a dictionary entry besides its word and value.
@@ -18,12 +19,21 @@ class WordCache:
     """
 
     def __init__(self, most_bytes: int = 64_000_000, marks: int = 1 << 20):
-        self.known: dict[str, Any] = {}
+        self.known: dict[str | bytes, Any] = {}
         self.room = most_bytes
         self._marks = bytearray(marks)
         self._marked = 0
 
-    def add(self, word: str, value: Any) -> None:
+    def join(self, texts: list[list], find: Callable[[set], dict[Any, bytes]]) -> list[bytes]:
+        """The values of each text's words in a row; ``find`` gives those of words that are not kept."""
+        words = set().union(*texts)
+        found = find(words.difference(self.known))
+        values = {word: self.known[word] for word in words.difference(found)} | found
+        for word, value in found.items():
+            self.add(word, value)
+        return [b"".join(map(values.__getitem__, own)) for own in texts]
+
+    def add(self, word: str | bytes, value: Any) -> None:
         place = hash(word) % len(self._marks)
         if self._marks[place]:
             size = sys.getsizeof(word) + sys.getsizeof(value) + _ENTRY_BYTES

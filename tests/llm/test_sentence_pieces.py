@@ -47,6 +47,21 @@ def test_shared_beginnings_are_searched_once(monkeypatch):
     assert found == {w: encoder.feed(w) + encoder.finish() for w in words}
 
 
+@pytest.mark.parametrize("text", [" international 123 aaaa", "naïve 中b😀 thing", "   x\u0001y"])
+def test_search_visits_only_pieces_that_end_at_a_character(text):
+    model, stream = CODEC.model, StreamingEncoder(CODEC.model)
+    stream.feed(text)
+    for end in range(1, len(text) + 1):
+        pieces = [text[i:end] for i in range(end) if text[i:end] in model.ids or i == end - 1]
+        ends = stream.begun[end].ends or [model.ending(text[end - 1])]
+        assert [piece for piece, _, _ in ends] == pieces
+
+
+def test_words_keep_the_spaces_before_them():
+    parts = CODEC.model.split(" a  b\n\n   \n c\td    ")
+    assert [p for p in parts if p] == [" a", "  b", "\n", "\n", "   ", "\n", " c\td", "    "]
+
+
 def test_documents_round_trip(spark):
     rows = [*enumerate(TEXTS), (0, None), (None, "twice"), (None, "twice"), (99, "a▁b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS ids", "2 AS n_tokens")
