@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import functools
 import io
+import json
 import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shoal.llm import perfect_hash
 from shoal.llm.word_cache import WordCache
@@ -32,25 +33,59 @@ END_ID = 1
 #: Stands for a NULL key.
 NULL_KEY = -(2**63)
 _MANIFEST = "shard string, first_key long, last_key long, n_documents long, n_tokens long, bytes_per_id int"
-#: White space that separates words for every tokenizer handled here.
 _MARK = "|"
-_WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+
+
+#: Latin letters that stay one letter in lower case, then ASCII punctuation but no apostrophe, on a line of their own.
+_PLAIN = re.compile(r"^([A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([!-&(-/:-@\[-`{-~]*)$", re.M)
+#: What a tokenizer does that lowers such letters, cuts them from the punctuation and changes nothing else about them.
+_LOWERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_CUTS = {"type": "Split", "behavior": "Removed", "invert": True,
+         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}
+_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that treats words apart, each distinct word once.
 
-    Only for tokenizers that drop white space and never look across it.
+    Only for tokenizers that drop white space and never look across it. Where a tokenizer is known
+    to do no more to plain words than to lower them and to cut off the punctuation, that is done
+    here, and ``lean``, the same tokenizer without these steps, encodes the rest.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.cache = WordCache()
+        self.cache = WordCache(96_000_000)
         self.mark_id, = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-
-    def _encode_apart(self, words: list[str], id_type: np.dtype) -> dict[str, bytes]:
+        self.lean = None
+        steps = json.loads(model)
+        normalizers = (steps["normalizer"] or {}).get("normalizers")
+        cuts = (steps["pre_tokenizer"] or {}).get("pretokenizers") or [None]
+        # Added tokens are found before all other steps. None of these lies in letters that punctuation follows.
+        apart = all(re.match(r"\W.*[a-z]", token["content"]) for token in steps["added_tokens"])
+        suffix, vocabulary = steps["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        whole = suffix and all(byte + suffix in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
+        if whole and apart and normalizers == _LOWERS and cuts[0] == _CUTS and [c["type"] for c in cuts[1:]] == ["ByteLevel"]:
+            self.added = [token["content"].encode() for token in steps["added_tokens"]]
+            self.is_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.lean = Tokenizer.from_str(model)
+            self.lean.normalizer = None
+            self.lean.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), _BYTES])
+
+    def _encode_letters(self, words: Iterable[str], id_type: np.dtype) -> dict[str, bytes]:
+        """Ids of words of lower-case letters. The last id of each says that a word ends."""
+        words = list(words)
+        texts = [" ".join(words[i:i + 200]) for i in range(0, len(words), 200)]
+        encoded = self.lean.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype=id_type) for e in encoded])
+        ends = ((np.flatnonzero(self.is_end[ids]) + 1) * id_type.itemsize).tolist()
+        data = ids.tobytes()
+        return {word: data[start:end] for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True)}
+
+    def _encode_apart(self, words: Iterable[str], id_type: np.dtype) -> dict[str, bytes]:
         """Ids of each word. Many words go through the tokenizer as one text, with a mark between them."""
-        found = {}
+        found = {"": b""}
         plain = [w for w in words if _MARK not in w]
         runs = [plain[i:i + 200] for i in range(0, len(plain), 200)] + [[w] for w in words if _MARK in w]
         texts = [f" {_MARK} ".join(run) for run in runs]
@@ -63,15 +98,25 @@ class WordTokenizer:
                 start = end + id_type.itemsize
         return found
 
+    def _find(self, words: set[bytes], id_type: np.dtype) -> dict[bytes, bytes]:
+        lines = b"\n".join(words).decode()
+        plain = _PLAIN.findall(lines) if self.lean else []
+        written = [(letters + rest).encode() for letters, rest in plain]
+        others = words.difference(written)
+        found = self._encode_apart({w.decode() for w in others} | {rest for _, rest in plain if rest}, id_type)
+        lowered = [letters.lower() for letters, _ in plain]
+        stems = self._encode_letters(set(lowered), id_type) if plain else {}
+        encoded = {word: stems[low] + found[rest] for word, low, (_, rest) in zip(written, lowered, plain)}
+        return encoded | {w: found[w.decode()] for w in others}
+
+    def _lower(self, text: bytes) -> bytes:
+        """The text in lower case if the tokenizer makes no difference, so that fewer words are distinct."""
+        lowered = text.lower() if self.lean else text
+        return text if self.lean and any(token in lowered for token in self.added) else lowered
+
     def encode(self, texts: list[str], id_type: np.dtype) -> list[bytes]:
-        words = [_WORDS.findall(t) for t in texts]
-        known = self.cache.known
-        fresh = list({w for own in words for w in own if w not in known})
-        found = self._encode_apart(fresh, id_type)
-        encoded = [b"".join([known[w] if w in known else found[w] for w in own]) for own in words]
-        for word, ids in found.items():
-            self.cache.add(word, ids)
-        return encoded
+        # Unlike texts, bytes are split at ASCII white space only.
+        return self.cache.join([self._lower(t.encode()).split() for t in texts], lambda words: self._find(words, id_type))
 
 
 @functools.lru_cache(maxsize=1)

@@ -29,8 +29,9 @@ class WordCache:
         words = set().union(*texts)
         found = find(words.difference(self.known))
         values = {word: self.known[word] for word in words.difference(found)} | found
-        for word, value in found.items():
-            self.add(word, value)
+        if self.room > _ENTRY_BYTES:
+            for word, value in found.items():
+                self.add(word, value)
         return [b"".join(map(values.__getitem__, own)) for own in texts]
 
     def add(self, word: str | bytes, value: Any) -> None:

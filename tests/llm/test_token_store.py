@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoal.llm import perfect_hash
-from shoal.llm.token_store import NULL_KEY, TokenStore, stored_documents, write_store
+from shoal.llm.token_store import NULL_KEY, TokenStore, WordTokenizer, stored_documents, write_store
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test: special tokens inside texts, odd white space and accents that combine.
@@ -45,3 +45,19 @@ def test_repeated_null_and_missing_keys(spark, tmp_path):
     assert len(store.get(5)) == 6 and len(store.get(NULL_KEY)) == 2 and len(store.get(7)) == 2
     write_store(docs.limit(0), str(tmp_path / "empty"), TOKENIZER)
     assert stored_documents(docs, str(tmp_path / "empty")).collect() == []
+
+
+# Made up for the test: capitals, accents, contractions, rows of punctuation and special tokens, also in capitals.
+WORDS = ("Word word, WORD!? it's IT'S don't, É é É, İx ŉa ſ's ªb µm ß. a.b a,,b x|y | z| <|endoftext|> <|ENDOFTEXT|> a<|endoftext|>. "
+         "a|> _a a_ 1st b2. 中文, 中 ΑΣ. a\u0301, n\u0303 .\u0338 =\u0338 a=\u0338 $$$ end$$$ \xa0x\xa0y a\x85b a\x1cb \u212a \U0001f600!")
+
+
+def test_plain_words_skip_steps_that_do_not_change_them():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    id_type, asked, encode_apart = np.dtype("<u2"), set(), words._encode_apart
+    words._encode_apart = lambda found, id_type: asked.update(found) or encode_apart(found, id_type)
+    texts = [WORDS, *WORDS.split(" "), WORDS.upper(), WORDS.lower()]
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, id_type).tolist() for _ in range(3) for ids in words.encode(texts, id_type)] == want * 3
+    assert "it's" in asked and not asked & {"word", "Word", "word,", "WORD!?", "end$$$", "é"}
